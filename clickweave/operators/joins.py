@@ -54,7 +54,11 @@ def interval_join(
 
 
 def reconcile(
-    pays: DataFrame, receipts: DataFrame, within: int = 5, bucket_seconds: int = 3600
+    pays: DataFrame,
+    receipts: DataFrame,
+    within: int = 5,
+    bucket_seconds: int = 3600,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """One-to-one reconciliation per ``tx_id``.
 
@@ -67,7 +71,8 @@ def reconcile(
     sides and at most ``within`` apart; in each maximal linked segment the
     events pair up 1-2, 3-4, ...; an odd last event is unmatched. Returns every
     event with ``status`` ('matched' or 'unmatched') and, on the second event
-    of each pair, ``_prev``, the first.
+    of each pair, ``_prev``, the first. ``seed`` (tx_id, the event fields and
+    ``_seed_pos``) continues the walk from an earlier slice.
     """
     fields = ["event_time", "side", "log_offset", "order_id", "pay_channel"]
     events = pays.select(
@@ -93,6 +98,7 @@ def reconcile(
         link,
         bucket_seconds,
         identity=("side", "log_offset"),
+        seed=seed,
     )
     even = F.col("_pos") % 2 == 0
     nxt_links = F.coalesce(link(F.struct(*[F.col(c) for c in ["event_time", "side"]]), F.col("_next")), F.lit(False))

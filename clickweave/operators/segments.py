@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+# Bucket of seed rows: before every real bucket.
+SEED_BUCKET = -(1 << 62)
 
 Link = Callable[[Column, Column], Column]
 
@@ -35,6 +37,7 @@ def segment_positions(
     bucket_seconds: int,
     epoch: str = "event_time",
     identity: Sequence[str] = ("log_offset",),
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_prev`` and ``_next`` (structs of ``fields``, NULL at the ends),
     ``_linked`` (this event links to ``_prev``) and ``_pos`` (position in segment).
@@ -42,8 +45,18 @@ def segment_positions(
     ``order`` must be unique per event and start with ``epoch``; ``fields`` must
     contain every column ``link`` reads. Repeated deliveries (equal
     ``identity`` columns) are removed inside each bucket.
+
+    ``seed`` optionally gives, per key, the event just before ``df`` begins
+    (columns of ``df`` plus ``_seed_pos``, its known position): positions then
+    continue from it, so a long sequence can be processed in consecutive
+    slices. Seed rows are not returned.
     """
     rows = df.withColumn(BUCKET, F.floor(F.col(epoch) / F.lit(bucket_seconds)).cast("long"))
+    rows = rows.withColumn("_seed_pos", F.lit(None).cast("long"))
+    if seed is not None:
+        rows = rows.unionByName(
+            seed.select(*df.columns, F.col("_seed_pos").cast("long")).withColumn(BUCKET, F.lit(SEED_BUCKET))
+        )
     rows = rows.repartition(key, BUCKET).dropDuplicates([key, BUCKET, *identity])
     me = F.struct(*fields)
     ordkey = F.struct(*order)
@@ -64,7 +77,7 @@ def segment_positions(
     summary = rows.groupBy(key, BUCKET).agg(
         F.min_by("_r", ordkey).alias("_first"),
         F.max_by("_r", ordkey).alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.coalesce(F.col("_seed_pos"), F.lit(1))).alias("_n"),
         F.max(F.when(F.col("_ibrk"), F.col("_rn"))).alias("_last_ibrk"),
     )
     wb = Window.partitionBy(key).orderBy(BUCKET)
@@ -82,7 +95,7 @@ def segment_positions(
     )
     s = s.select(key, BUCKET, "_pl", "_nf", "_flink", F.lag("_cend").over(wb).alias("_carry"))
 
-    out = rows.join(s, [key, BUCKET])
+    out = rows.join(s, [key, BUCKET]).where(F.col(BUCKET) != F.lit(SEED_BUCKET))
     first_row = F.col("_rn") == 1
     pos = F.when(
         F.col("_ibrk_rn").isNull(),
@@ -98,11 +111,16 @@ def segment_positions(
 
 
 def idle_reset_counts(
-    events: DataFrame, key: str, idle_seconds: int = 15, bucket_seconds: int = 600
+    events: DataFrame,
+    key: str,
+    idle_seconds: int = 15,
+    bucket_seconds: int = 600,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Running count per key that restarts when the gap to the key's previous
     event is ``idle_seconds`` or more. One row per event: key, log_offset,
-    event_time, running_count.
+    event_time, running_count. ``seed`` (key, log_offset, event_time,
+    _seed_pos) continues the counts of an earlier slice.
     """
     def link(prev: Column, cur: Column) -> Column:
         return cur["event_time"] - prev["event_time"] < idle_seconds
@@ -114,5 +132,6 @@ def idle_reset_counts(
         ["event_time", "log_offset"],
         link,
         bucket_seconds,
+        seed=seed,
     )
     return pos.select(key, "log_offset", "event_time", F.col("_pos").alias("running_count"))

@@ -1,0 +1,128 @@
+"""Exact streaming by recomputing touched event-time parts.
+
+Records of a feed are assigned an integer *part* (for example the hour of
+their event time). Each micro-batch
+
+1. appends its records to a store, partitioned by batch id and part;
+2. finds the parts it touched (a short list of integers);
+3. recomputes, with the batch operators, every output part those records
+   can change, reading only the store parts that output needs;
+4. appends the recomputed outputs as a new version (see ``versioned``).
+
+Late records are never dropped: a record hours late simply touches an old
+part, which is recomputed. Repeated deliveries are removed by the batch
+operators, which de-duplicate by ``log_offset``. Progress lives in the
+streaming checkpoint and every write is append-only and keyed by batch id,
+so a batch replayed after a failure leaves the same final rows.
+
+``reach_back``/``reach_forward`` say how many neighbouring parts an output
+part reads. Sequences whose state can run across many parts (idle-reset
+counts, reconciliation chains) instead use ``carry``: a per-part *tail*
+output seeds the next slice, and a batch recomputes every part from the
+first one it touched onward.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickweave.streaming.versioned import PART, VersionedTable
+
+STORE_PART = "_part"
+STORE_BATCH = "_sbatch"
+
+Compute = Callable[[DataFrame, DataFrame | None], dict[str, DataFrame]]
+
+
+@dataclass
+class PartitionedView:
+    """A derived table kept up to date from a stream, part by part.
+
+    ``compute(store_rows, seed)`` returns named outputs, each with an
+    ``_opart`` column. ``seed`` is the previous part's ``tail`` output when
+    ``carry`` is set, else None.
+    """
+
+    spark: SparkSession
+    root: str
+    part_of: Callable[[DataFrame], Column]
+    compute: Compute
+    reach_back: int = 0
+    reach_forward: int = 0
+    carry: bool = False
+    lookahead: int = 0
+    prepare: Callable[["PartitionedView", DataFrame, int], DataFrame] | None = None
+    after_write: Callable[[int], None] | None = None
+    outputs: VersionedTable = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.root = self.root.rstrip("/")
+        self.outputs = VersionedTable(self.spark, f"{self.root}/out")
+
+    @property
+    def store(self) -> str:
+        return f"{self.root}/store"
+
+    def _store_rows(self, parts: list[int] | None = None, from_part: int | None = None) -> DataFrame:
+        rows = self.spark.read.option("basePath", self.store).parquet(self.store)
+        if parts is not None:
+            rows = rows.where(F.col(STORE_PART).isin(parts))
+        if from_part is not None:
+            rows = rows.where(F.col(STORE_PART) >= from_part)
+        return rows.drop(STORE_BATCH)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch handler: store the batch, then recompute what it touched."""
+        if self.prepare is not None:
+            batch = self.prepare(self, batch, batch_id)
+        rows = batch.withColumn(STORE_PART, self.part_of(batch))
+        rows.write.mode("append").partitionBy(STORE_PART).parquet(f"{self.store}/{STORE_BATCH}={batch_id}")
+        touched = sorted(r[0] for r in rows.select(STORE_PART).distinct().collect())
+        if not touched:
+            return
+        if self.carry:
+            self._recompute_suffix(batch_id, touched[0] - self.lookahead)
+        else:
+            self._recompute_parts(batch_id, touched)
+        if self.after_write is not None:
+            self.after_write(batch_id)
+
+    def _recompute_parts(self, batch_id: int, touched: list[int]) -> None:
+        out_parts = sorted({p + d for p in touched for d in range(-self.reach_forward, self.reach_back + 1)})
+        in_parts = sorted({q + d for q in out_parts for d in range(-self.reach_back, self.reach_forward + 1)})
+        outs = self.compute(self._store_rows(parts=in_parts), None)
+        self.outputs.write(batch_id, out_parts, outs)
+
+    def _recompute_suffix(self, batch_id: int, first: int) -> None:
+        rows = self._store_rows(from_part=first)
+        last = rows.agg(F.max(STORE_PART)).first()[0]
+        seed = None
+        if self.outputs.has_manifest():
+            tail = self.outputs.latest("tail")
+            # Parts are wider than any link, so only the part just before
+            # ``first`` can continue into it: one tail row per key.
+            seed = tail.where(F.col(PART) == first - 1).drop(PART)
+        outs = self.compute(rows, seed)
+        self.outputs.write(batch_id, range(first, last + 1), outs)
+
+    def read(self, name: str) -> DataFrame:
+        return self.outputs.read(name)
+
+
+def run_view(
+    view: PartitionedView,
+    stream: DataFrame,
+    checkpoint: str,
+    name: str | None = None,
+    available_now: bool = True,
+):
+    """Start ``stream`` into ``view`` with a checkpoint; returns the StreamingQuery."""
+    writer = stream.writeStream.foreachBatch(view.process).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

@@ -1,0 +1,68 @@
+"""Append-only versioned tables written by micro-batches.
+
+Every micro-batch appends the rows it recomputed for a set of parts
+(``_opart``) under its own batch id, plus a manifest row per recomputed part.
+Readers take, for each part, the rows of the latest batch that recomputed it.
+Nothing is ever deleted or overwritten, so a replayed batch only appends an
+identical copy, which readers drop. A part recomputed to nothing simply has
+no rows in its latest version.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PART = "_opart"
+BATCH = "_batch"
+
+
+class VersionedTable:
+    """Rows of several named outputs, versioned by micro-batch and part."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _rows(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _manifest(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def write(self, batch_id: int, parts: Iterable[int], outputs: dict[str, DataFrame]) -> None:
+        """Record the outputs recomputed for ``parts`` by ``batch_id``.
+
+        Each output has a ``_opart`` column; rows outside ``parts`` are dropped.
+        The manifest is written last, so a part's new version becomes visible
+        only once all of its outputs are complete.
+        """
+        parts = sorted(set(parts))
+        for name, df in outputs.items():
+            df.where(F.col(PART).isin(parts)).write.mode("append").parquet(
+                f"{self._rows(name)}/{BATCH}={batch_id}"
+            )
+        schema = T.StructType([T.StructField(PART, T.LongType())])
+        self.spark.createDataFrame([(int(p),) for p in parts], schema).write.mode("append").parquet(
+            f"{self._manifest()}/{BATCH}={batch_id}"
+        )
+
+    def has_manifest(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._manifest())
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+
+    def latest(self, name: str) -> DataFrame:
+        """Current rows of output ``name`` (with ``_opart``), one copy each."""
+        manifest = self.spark.read.parquet(self._manifest())
+        current = manifest.groupBy(PART).agg(F.max(BATCH).alias(BATCH))
+        rows = self.spark.read.parquet(self._rows(name))
+        return rows.join(current, [PART, BATCH]).drop(BATCH).distinct()
+
+    def read(self, name: str) -> DataFrame:
+        """Current rows of output ``name`` without the part column."""
+        return self.latest(name).drop(PART)

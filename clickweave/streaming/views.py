@@ -1,0 +1,364 @@
+"""Partitioned views of the feeds: what each stream or job keeps up to date.
+
+Each function returns a :class:`PartitionedView` whose ``compute`` reuses the
+batch operators on the stored records of the parts it needs. Parts are
+hours of event time unless said otherwise; window outputs are put in the
+part of their last covered instant, ``floor((end - 1) / part)``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickweave.functions.time import utc8_day
+from clickweave.operators.filters import page_views, payments, promotion_events
+from clickweave.operators.joins import interval_join, matched_pairs, reconcile, unmatched_pays, unmatched_receipts
+from clickweave.operators.ranking import leaderboard
+from clickweave.operators.sequences import daily_click_rank
+from clickweave.operators.visitors import bitmap_visitors, exact_visitors, running_visitors
+from clickweave.operators.windows import end_timestamp, sliding_counts, tumbling_end
+from clickweave.plans import login as login_plan
+from clickweave.plans import marketing as mk
+from clickweave.plans import orders as od
+from clickweave.plans import people as pp
+from clickweave.plans import traffic as tr
+from clickweave.sources.access_log import well_formed
+from clickweave.sources.tables import once_per_offset
+from clickweave.streaming.engine import PartitionedView
+from clickweave.streaming.versioned import PART
+
+HOUR = 3_600
+DAY = 86_400
+
+
+def hour_part(epoch: str = "event_time") -> callable:
+    def part(df: DataFrame) -> Column:
+        return F.floor(F.col(epoch) / F.lit(HOUR)).cast("long")
+
+    return part
+
+
+def _end_part(end_ts: str = "window_end", width: int = HOUR) -> Column:
+    return F.floor((F.unix_seconds(end_ts) - F.lit(1)) / F.lit(width)).cast("long").alias(PART)
+
+
+def _ts_part(ts: str, width: int = HOUR) -> Column:
+    return F.floor(F.unix_seconds(ts) / F.lit(width)).cast("long").alias(PART)
+
+
+# ---------------------------------------------------------------- behaviour
+
+
+def _hour_views(rows: DataFrame, cols: list[str]) -> DataFrame:
+    v = page_views(rows).select(*cols, "event_time")
+    return v.withColumn("_end", tumbling_end("event_time", HOUR))
+
+
+def pv_outputs(rows: DataFrame) -> dict[str, DataFrame]:
+    """Hourly page views, through salted partials (page-view job)."""
+    v = once_per_offset(_hour_views(rows, ["log_offset"]))
+    salted = v.withColumn("salt", F.pmod(F.col("log_offset"), F.lit(tr.SALTS)).cast("int"))
+    partials = (
+        salted.groupBy("_end", "salt").agg(F.count(F.lit(1)).alias("partial_count"))
+        .select(end_timestamp("_end").alias("window_end"), "salt", "partial_count")
+    )
+    totals = tr.pv_from_partials(partials)
+    return {
+        "pv_hourly": totals.select(_end_part(), "window_end", "pv_count"),
+        "pv_salted_partials": partials.select(_end_part(), "window_end", "salt", "partial_count"),
+    }
+
+
+def uv_outputs(rows: DataFrame) -> dict[str, DataFrame]:
+    """Exact, bit-map and running unique visitors per hour."""
+    v = _hour_views(rows, ["log_offset", "ingest_ts", "user_id"])
+    exact = exact_visitors(v).select(end_timestamp("_end").alias("window_end"), "uv_count")
+    bitmap = bitmap_visitors(v).select(end_timestamp("_end").alias("window_end"), "uv_estimate")
+    running = running_visitors(v).select(
+        end_timestamp("_end").alias("window_end"), "user_id", "first_offset", "running_uv"
+    )
+    return {
+        "uv_hourly": exact.select(_end_part(), "*"),
+        "uv_bitmap": bitmap.select(_end_part(), "*"),
+        "uv_running": running.select(_end_part(), "*"),
+    }
+
+
+def behaviour_hours(spark: SparkSession, root: str, which: str) -> PartitionedView:
+    """Hour-part view of the behaviour feed: ``which`` is 'pv' or 'uv'."""
+    fn = pv_outputs if which == "pv" else uv_outputs
+    return PartitionedView(spark, root, hour_part(), lambda rows, seed: fn(rows))
+
+
+def hot_items(spark: SparkSession, root: str) -> PartitionedView:
+    """Item counts in 1-hour windows sliding by 5 minutes, ranked top 10."""
+
+    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
+        v = page_views(rows).where(F.col("item_id").isNotNull()).select("log_offset", "item_id", "event_time")
+        counts = sliding_counts(once_per_offset(v), ["item_id"], "event_time", tr.ITEM_WINDOW, tr.ITEM_SLIDE, "view_count")
+        ranked = tr.rank_items(counts)
+        return {"hot_items": ranked.select(_end_part(), "*")}
+
+    return PartitionedView(spark, root, hour_part(), compute, reach_back=1)
+
+
+# ---------------------------------------------------------------- web log
+
+
+def prepare_lines(batch: DataFrame, carried_max: int | None, delay: int = tr.PAGE_DELAY) -> DataFrame:
+    """Parse a micro-batch of log lines and stamp each request with its watermark.
+
+    ``carried_max`` is the largest event time of all earlier micro-batches
+    (the saved high-water mark). Arrival order inside the batch is
+    ``(ingest_ts, log_offset)``.
+    """
+    from clickweave.operators.lateness import arrival_watermarks
+
+    parsed = once_per_offset(well_formed(batch))
+    marked = arrival_watermarks(parsed, "event_time", delay)
+    if carried_max is not None:
+        marked = marked.withColumn(
+            "watermark_epoch", F.greatest(F.col("watermark_epoch"), F.lit(carried_max - delay))
+        )
+    return marked
+
+
+def _first_stamp(rows: DataFrame) -> DataFrame:
+    """One row per log_offset: a re-delivered copy keeps the watermark of its first arrival."""
+    best = F.min_by(F.struct(*[c for c in rows.columns if c != "log_offset"]), F.col("watermark_epoch"))
+    return rows.groupBy("log_offset").agg(best.alias("_r")).select("log_offset", "_r.*")
+
+
+def _stamp_lines(view: PartitionedView, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store parsed requests with their watermarks; quarantine malformed lines.
+
+    The high-water mark of each micro-batch (its largest event time) is saved
+    under its batch id, so the carried maximum of earlier batches is a scan of
+    one tiny row per batch, and a replayed batch sees the same value.
+    """
+    from clickweave.sources.access_log import parse_lines
+
+    spark = batch.sparkSession
+    hw_dir = f"{view.root}/high_water"
+    carried = None
+    if _exists(spark, hw_dir):
+        earlier = spark.read.parquet(hw_dir).where(F.col("_batch") < batch_id)
+        carried = earlier.agg(F.max("max_event_time")).first()[0]
+    lines = batch.select("log_offset", "ingest_ts", "line").persist()
+    bad = parse_lines(lines).where(F.col("reason").isNotNull()).select("log_offset", "line", "reason")
+    bad.write.mode("append").parquet(f"{view.root}/quarantine/_batch={batch_id}")
+    marked = prepare_lines(lines, carried).persist()
+    marked.agg(F.max("event_time").alias("max_event_time")).write.mode("append").parquet(
+        f"{hw_dir}/_batch={batch_id}"
+    )
+    return marked
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def hot_pages(spark: SparkSession, root: str) -> PartitionedView:
+    """Page counts under lateness rules, the top 10 per window, leaderboards and late requests."""
+
+    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
+        from clickweave.operators.filters import page_requests
+
+        marked = page_requests(_first_stamp(rows))
+        counts = tr.counts_with_lateness(marked)
+        ranked = tr.rank_pages(counts)
+        late = tr.too_late(marked)
+        return {
+            "allowed_lateness_counts": counts.select(_end_part(), "*"),
+            "hot_pages": ranked.select(_end_part(), "*"),
+            "hot_pages_report": leaderboard(ranked, "window_end", "rank", "url", "request_count").select(_end_part(), "*"),
+            "late_events": late.select(_ts_part("ts"), "*"),
+        }
+
+    return PartitionedView(spark, root, hour_part(), compute, reach_back=1, prepare=_stamp_lines)
+
+
+# ---------------------------------------------------------------- logins
+
+
+def login_alerts(spark: SparkSession, root: str) -> PartitionedView:
+    """Failure pairs and runs; an alert lives in the part of its last failure."""
+
+    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
+        ev = rows.select("log_offset", "user_id", "login_state", "event_time")
+        return {
+            "login_fail_pairs": login_plan.fail_pairs(ev).select(_ts_part("last_fail_ts"), "*"),
+            "login_fail_runs": login_plan.fail_runs(ev).select(_ts_part("last_fail_ts"), "*"),
+        }
+
+    return PartitionedView(spark, root, hour_part(), compute, reach_back=1)
+
+
+# ---------------------------------------------------------------- orders
+
+
+def order_timeouts(spark: SparkSession, root: str) -> PartitionedView:
+    """Paid and timed-out creations; a creation's payment can lie in the next part."""
+
+    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
+        outcomes = od.order_outcomes(rows.select("log_offset", "order_id", "event_type", "tx_id", "event_time"))
+        return {
+            "order_paid": od.paid(outcomes).select(_ts_part("create_ts"), "*"),
+            "order_timeout": od.timed_out(outcomes).select(_ts_part("create_ts"), "*"),
+        }
+
+    return PartitionedView(spark, root, hour_part(), compute, reach_forward=1)
+
+
+PAY_FEED, RECEIPT_FEED = "pay", "receipt"
+
+
+def tx_rows(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments and receipts of two streams as one tagged stream."""
+    p = payments(orders).select(
+        F.lit(PAY_FEED).alias("_feed"), "log_offset", "ingest_ts", "tx_id", "order_id",
+        F.lit(None).cast("string").alias("pay_channel"), "event_time",
+    )
+    r = receipts.select(
+        F.lit(RECEIPT_FEED).alias("_feed"), "log_offset", "ingest_ts", "tx_id",
+        F.lit(None).cast("long").alias("order_id"), "pay_channel", "event_time",
+    )
+    return p.unionByName(r)
+
+
+def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    pays = rows.where(F.col("_feed") == PAY_FEED).select("tx_id", "order_id", "log_offset", "event_time")
+    recs = rows.where(F.col("_feed") == RECEIPT_FEED).select("tx_id", "pay_channel", "log_offset", "event_time")
+    return pays, recs
+
+
+def tx_pairs(spark: SparkSession, root: str) -> PartitionedView:
+    """Interval-joined pairs, in the part of the payment."""
+
+    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
+        pays, recs = _split(rows)
+        pairs = interval_join(pays, recs, od.JOIN_LOWER, od.JOIN_UPPER)
+        return {"tx_interval_join": pairs.select(_ts_part("pay_ts"), "*")}
+
+    return PartitionedView(spark, root, hour_part(), compute, reach_back=1, reach_forward=1)
+
+
+def tx_matches(spark: SparkSession, root: str) -> PartitionedView:
+    """One-to-one reconciliation, continued part to part through each tx_id's last event."""
+    fields = ["tx_id", "log_offset", "event_time", "side", "order_id", "pay_channel"]
+
+    def compute(rows: DataFrame, seed: DataFrame | None) -> dict[str, DataFrame]:
+        pays, recs = _split(rows)
+        recon = reconcile(pays, recs, od.MATCH_WITHIN, seed=seed)
+        part = F.floor(F.col("event_time") / F.lit(HOUR)).cast("long")
+        tail = (
+            recon.withColumn(PART, part)
+            .groupBy(PART, "tx_id")
+            .agg(F.max_by(F.struct(*fields[1:], F.col("_pos").alias("_seed_pos")), F.struct("event_time", "side", "log_offset")).alias("_t"))
+            .select(PART, "tx_id", "_t.*")
+        )
+        pairs = matched_pairs(recon)
+        second = F.greatest(_ts_part("pay_ts"), _ts_part("receipt_ts")).alias(PART)
+        return {
+            "tx_reconcile": pairs.select(second, *pairs.columns),
+            "tx_unmatched_pays": unmatched_pays(recon).select(_ts_part("pay_ts"), "*"),
+            "tx_unmatched_receipts": unmatched_receipts(recon).select(_ts_part("receipt_ts"), "*"),
+            "tail": tail,
+        }
+
+    return PartitionedView(spark, root, hour_part(), compute, carry=True, lookahead=1)
+
+
+# ---------------------------------------------------------------- people
+
+
+def idle_counts(spark: SparkSession, root: str) -> PartitionedView:
+    """Idle-reset running counts per age, continued part to part."""
+
+    def compute(rows: DataFrame, seed: DataFrame | None) -> dict[str, DataFrame]:
+        from clickweave.operators.segments import idle_reset_counts
+
+        ev = rows.where(F.col("age").isNotNull()).select("age", "log_offset", "event_time")
+        s = None
+        if seed is not None:
+            s = seed.select("age", "log_offset", "event_time", F.col("running_count").alias("_seed_pos"))
+        counts = idle_reset_counts(ev, "age", pp.IDLE_SECONDS, seed=s)
+        part = F.floor(F.col("event_time") / F.lit(HOUR)).cast("long")
+        tagged = counts.withColumn(PART, part)
+        tail = (
+            tagged.groupBy(PART, "age")
+            .agg(F.max_by(F.struct("log_offset", "event_time", "running_count"), F.struct("event_time", "log_offset")).alias("_t"))
+            .select(PART, "age", "_t.*")
+        )
+        out = tagged.select(PART, "log_offset", "age", F.timestamp_seconds("event_time").alias("ts"), "running_count")
+        return {"ttl_running_count": out, "tail": tail}
+
+    return PartitionedView(spark, root, hour_part(), compute, carry=True)
+
+
+# ---------------------------------------------------------------- ad clicks
+
+
+def ad_days(spark: SparkSession, root: str) -> PartitionedView:
+    """Daily click cap (parts are UTC+8 days), warnings and province counts.
+
+    A 1-hour window can straddle a UTC+8 midnight, so window counts of a day
+    part also read the day before.
+    """
+
+    def part(df: DataFrame) -> Column:
+        return F.unix_date(utc8_day("event_time")).cast("long")
+
+    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
+        clicks = rows.select("log_offset", "user_id", "ad_id", "province", "city", "event_time")
+        ranked = daily_click_rank(clicks, mk.CLICK_LIMIT)
+        passing = mk.passing_clicks(ranked)
+        day = F.unix_date("click_day").cast("long").alias(PART)
+        counts = mk.province_counts(passing)
+        end_day = F.unix_date(utc8_day(F.unix_seconds("window_end") - F.lit(1))).cast("long").alias(PART)
+        return {
+            "ad_click_cap": passing.select(
+                day, "log_offset", "user_id", "ad_id", "province", "city", F.timestamp_seconds("event_time").alias("ts")
+            ),
+            "ad_blacklist": mk.blacklist_warnings(ranked).select(day, "*"),
+            "ad_clicks_by_province": counts.select(end_day, "*"),
+        }
+
+    return PartitionedView(spark, root, part, compute, reach_back=1)
+
+
+# ---------------------------------------------------------------- marketing
+
+
+def marketing_totals(spark: SparkSession, root: str) -> PartitionedView:
+    """Promotion totals in 1-hour windows sliding by 5 seconds of event time."""
+
+    def part(df: DataFrame) -> Column:
+        return F.floor(F.col("event_time_ms") / F.lit(HOUR * 1000)).cast("long")
+
+    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
+        kept = once_per_offset(promotion_events(rows).select("log_offset", "event_time_ms"))
+        counts = sliding_counts(kept, [], "event_time_ms", mk.TOTAL_WINDOW_MS, mk.TOTAL_SLIDE_MS, "event_count", unit="ms")
+        out = counts.select(F.lit("total").alias("channel"), F.lit("total").alias("behavior"), "window_end", "event_count")
+        ms_part = F.floor((F.unix_millis("window_end") - F.lit(1)) / F.lit(HOUR * 1000)).cast("long").alias(PART)
+        return {"marketing_total_sliding": out.select(ms_part, "*")}
+
+    return PartitionedView(spark, root, part, compute, reach_back=1)
+
+
+def marketing_channels(spark: SparkSession, root: str) -> PartitionedView:
+    """Channel counts in 20-second windows of arrival time; parts are arrival hours."""
+
+    def part(df: DataFrame) -> Column:
+        return F.floor(F.unix_micros("ingest_ts") / F.lit(HOUR * 1_000_000)).cast("long")
+
+    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
+        kept = once_per_offset(promotion_events(rows).select("log_offset", "ingest_ts", "channel", "behavior"))
+        counts = mk.channel_counts(kept)
+        p = F.floor((F.unix_micros("window_end") - F.lit(1)) / F.lit(HOUR * 1_000_000)).cast("long").alias(PART)
+        return {"marketing_by_channel": counts.select(p, "*")}
+
+    return PartitionedView(spark, root, part, compute)
