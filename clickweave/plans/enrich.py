@@ -71,3 +71,11 @@ SELECT m.log_offset, m.value, s.name, s.age,
 FROM (SELECT DISTINCT log_offset, value FROM key_messages) m
 LEFT JOIN ({_SNAPSHOT}) s ON s.user_key = m.value
 """
+
+USER_ENRICH_SQL = f"""
+SELECT log_offset, value, payload FROM ({BROADCAST_ENRICH_SQL})
+"""
+
+KAFKA_MESSAGES_READ_SQL = """
+SELECT DISTINCT log_offset, make_timestamp(epoch_us(ingest_ts)) AS ingest_ts, value FROM key_messages
+"""

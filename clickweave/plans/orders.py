@@ -220,3 +220,9 @@ SELECT o.order_id, o.create_offset, CASE WHEN o.closed THEN 'payed' ELSE 'timeou
        CASE WHEN o.closed THEN q.receipt_offset END AS receipt_offset
 FROM outcomes o LEFT JOIN pairs q ON q.pay_offset = o.pay_offset
 """
+
+ORDER_TIMEOUT_JOB_SQL = f"""
+SELECT order_id, create_offset, CASE WHEN closed THEN 'payed' ELSE 'timeout' END AS result_state,
+       make_timestamp((CASE WHEN closed THEN pay_t ELSE create_t + 900 END) * 1000000) AS result_ts
+FROM ({_OUTCOMES})
+"""

@@ -336,3 +336,9 @@ SELECT log_offset, url, make_timestamp(event_time * 1000000) AS ts, make_timesta
 FROM ({_MARKED_PAGES})
 WHERE CAST(floor(event_time / 5.0) AS BIGINT) * 5 + 600 + 60 <= wm
 """
+
+HOT_PAGES_JOB_SQL = f"""
+SELECT window_end, CAST(rank AS INTEGER) AS rank, url, request_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY request_count DESC, url) AS rank
+  FROM ({ALLOWED_LATENESS_COUNTS_SQL})) WHERE rank <= 10
+"""

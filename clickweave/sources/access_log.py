@@ -115,3 +115,7 @@ FILTER_PAGE_REQUESTS_SQL = f"""
 SELECT log_offset, ip, user_id, ts, url FROM ({_PARSED_LINES})
 WHERE method = 'GET' AND NOT (suffix(url, '.css') OR suffix(url, '.js') OR suffix(url, '.png') OR suffix(url, '.ico'))
 """
+
+KAFKA_PUBLISH_SQL = """
+SELECT DISTINCT CAST(log_offset AS VARCHAR) AS key, line AS value FROM access_lines
+"""

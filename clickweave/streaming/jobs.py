@@ -132,3 +132,45 @@ def marketing_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Promotion totals in 1-hour windows sliding by 5 seconds."""
     view = _table_job(spark, root, "marketing_stats_job", V.marketing_totals, ["marketing_events"])
     return view.read("marketing_total_sliding")
+
+
+def profile_loader(spark: SparkSession, root: str):
+    """Loader of the profile snapshot from the ``user_profiles`` table under ``root``."""
+    from clickweave.plans.enrich import profile_snapshot
+    from clickweave.sources.tables import read_table
+
+    return lambda: profile_snapshot(read_table(spark, root, "user_profiles", ["user_key", "name", "age", "row_id"]))
+
+
+def run_user_enrich(
+    spark: SparkSession, messages_path: str, load, workspace: str, refresh_seconds: float = 1800,
+    files_per_trigger: int | None = None,
+):
+    """Enrich the message files under ``messages_path`` continuously; the snapshot is
+    reloaded every ``refresh_seconds`` without restarting the stream."""
+    from clickweave.sources.jdbc import Snapshot
+    from clickweave.streaming.enrich import run_enrich
+
+    messages = feed_stream(spark, messages_path, "key_messages", files_per_trigger)
+    return run_enrich(spark, messages, Snapshot(load, refresh_seconds), workspace)
+
+
+def user_enrich_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each lookup message with its profile as JSON, from a refreshed snapshot."""
+    sink = run_user_enrich(spark, table_glob(root, "key_messages"), profile_loader(spark, root), new_workspace(spark, "user_enrich_job"))
+    return sink.read().select("log_offset", "value", "payload")
+
+
+def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every distinct log line as one message (key: log_offset), and read the topic back.
+
+    Without a broker, the topic is a folder of Parquet records written by the
+    same distributed write; :func:`clickweave.sources.kafka.publish` sends the
+    same records to Kafka.
+    """
+    from clickweave.sources.kafka import line_records
+    from clickweave.sources.tables import read_table
+
+    topic = f"{new_workspace(spark, 'kafka_publish')}/topic"
+    line_records(read_table(spark, root, "access_lines", ["log_offset", "line"])).write.parquet(topic)
+    return spark.read.parquet(topic)

@@ -126,7 +126,9 @@ def prepare_lines(batch: DataFrame, carried_max: int | None, delay: int = tr.PAG
 
 def _first_stamp(rows: DataFrame) -> DataFrame:
     """One row per log_offset: a re-delivered copy keeps the watermark of its first arrival."""
-    best = F.min_by(F.struct(*[c for c in rows.columns if c != "log_offset"]), F.col("watermark_epoch"))
+    # NULL (no earlier arrival) is the smallest watermark; min_by alone would skip it.
+    order = F.coalesce(F.col("watermark_epoch"), F.lit(-(1 << 62)))
+    best = F.min_by(F.struct(*[c for c in rows.columns if c != "log_offset"]), order)
     return rows.groupBy("log_offset").agg(best.alias("_r")).select("log_offset", "_r.*")
 
 
