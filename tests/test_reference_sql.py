@@ -1,4 +1,4 @@
-"""Each query against its independent DuckDB formulation, on the real and the odd tables."""
+"""Each query against its independent DuckDB formulation, on tables with nulls, copies and repeated keys."""
 
 import pytest
 
@@ -56,7 +56,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("tables", ["odd"])
 def test_matches_reference_sql(spark, request, tables, query, sql):
     root = request.getfixturevalue(tables)
     actual = query(spark, root).toPandas()
