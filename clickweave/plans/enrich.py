@@ -79,3 +79,17 @@ SELECT log_offset, value, payload FROM ({BROADCAST_ENRICH_SQL})
 KAFKA_MESSAGES_READ_SQL = """
 SELECT DISTINCT log_offset, make_timestamp(epoch_us(ingest_ts)) AS ingest_ts, value FROM key_messages
 """
+
+
+def jdbc_profile_snapshot(spark, url: str, properties: dict[str, str], table: str = "user_profiles") -> DataFrame:
+    """Profile snapshot read from the operational database with caller-supplied settings."""
+    from clickweave.sources.jdbc import read_table_jdbc
+
+    return profile_snapshot(read_table_jdbc(spark, url, table, properties))
+
+
+def jdbc_live_scores(spark, url: str, properties: dict[str, str], table: str = "score_rules") -> DataFrame:
+    """Live score lookup; deleted rows are filtered inside the database read."""
+    from clickweave.sources.jdbc import read_table_jdbc
+
+    return score_snapshot(read_table_jdbc(spark, url, table, properties, where="is_delete = 0"))

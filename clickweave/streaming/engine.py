@@ -56,12 +56,17 @@ class PartitionedView:
     carry: bool = False
     lookahead: int = 0
     prepare: Callable[["PartitionedView", DataFrame, int], DataFrame] | None = None
+    follow: Callable[[VersionedTable, list[int]], dict[str, DataFrame]] | None = None
+    follow_reach_back: int = 0
+    follow_names: tuple[str, ...] = ()
     after_write: Callable[[int], None] | None = None
     outputs: VersionedTable = field(init=False)
+    derived: VersionedTable = field(init=False)
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
         self.outputs = VersionedTable(self.spark, f"{self.root}/out")
+        self.derived = VersionedTable(self.spark, f"{self.root}/out", manifest="_manifest_derived")
 
     @property
     def store(self) -> str:
@@ -80,8 +85,11 @@ class PartitionedView:
         if self.prepare is not None:
             batch = self.prepare(self, batch, batch_id)
         rows = batch.withColumn(STORE_PART, self.part_of(batch))
-        rows.write.mode("append").partitionBy(STORE_PART).parquet(f"{self.store}/{STORE_BATCH}={batch_id}")
-        touched = sorted(r[0] for r in rows.select(STORE_PART).distinct().collect())
+        target = f"{self.store}/{STORE_BATCH}={batch_id}"
+        # Rebalancing by part lets adaptive execution merge small parts into
+        # few files and split a busy part over several tasks.
+        rows.hint("rebalance", STORE_PART).write.mode("append").partitionBy(STORE_PART).parquet(target)
+        touched = self._written_parts(target)
         if not touched:
             return
         if self.carry:
@@ -91,14 +99,31 @@ class PartitionedView:
         if self.after_write is not None:
             self.after_write(batch_id)
 
+    def _written_parts(self, target: str) -> list[int]:
+        """Parts a batch wrote, from the ``_part=<n>`` folders of its store write."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        prefix = f"{STORE_PART}="
+        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
     def _recompute_parts(self, batch_id: int, touched: list[int]) -> None:
         out_parts = sorted({p + d for p in touched for d in range(-self.reach_forward, self.reach_back + 1)})
         in_parts = sorted({q + d for q in out_parts for d in range(-self.reach_back, self.reach_forward + 1)})
-        outs = self.compute(self._store_rows(parts=in_parts), None)
-        self.outputs.write(batch_id, out_parts, outs)
+        rows = self._store_rows(parts=in_parts).persist()
+        try:
+            self.outputs.write(batch_id, out_parts, self.compute(rows, None))
+        finally:
+            rows.unpersist()
+        if self.follow is not None:
+            parts = sorted({q + d for q in out_parts for d in range(0, self.follow_reach_back + 1)})
+            self.derived.write(batch_id, parts, self.follow(self.outputs, parts))
 
     def _recompute_suffix(self, batch_id: int, first: int) -> None:
-        rows = self._store_rows(from_part=first)
+        rows = self._store_rows(from_part=first).persist()
         last = rows.agg(F.max(STORE_PART)).first()[0]
         seed = None
         if self.outputs.has_manifest():
@@ -106,11 +131,14 @@ class PartitionedView:
             # Parts are wider than any link, so only the part just before
             # ``first`` can continue into it: one tail row per key.
             seed = tail.where(F.col(PART) == first - 1).drop(PART)
-        outs = self.compute(rows, seed)
-        self.outputs.write(batch_id, range(first, last + 1), outs)
+        try:
+            self.outputs.write(batch_id, range(first, last + 1), self.compute(rows, seed))
+        finally:
+            rows.unpersist()
 
     def read(self, name: str) -> DataFrame:
-        return self.outputs.read(name)
+        table = self.derived if name in self.follow_names else self.outputs
+        return table.read(name)
 
 
 def run_view(

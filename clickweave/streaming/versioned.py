@@ -23,15 +23,16 @@ BATCH = "_batch"
 class VersionedTable:
     """Rows of several named outputs, versioned by micro-batch and part."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, manifest: str = "_manifest"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.manifest = manifest
 
     def _rows(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _manifest(self) -> str:
-        return f"{self.root}/_manifest"
+        return f"{self.root}/{self.manifest}"
 
     def write(self, batch_id: int, parts: Iterable[int], outputs: dict[str, DataFrame]) -> None:
         """Record the outputs recomputed for ``parts`` by ``batch_id``.

@@ -305,10 +305,11 @@ def idle_counts(spark: SparkSession, root: str) -> PartitionedView:
 
 
 def ad_days(spark: SparkSession, root: str) -> PartitionedView:
-    """Daily click cap (parts are UTC+8 days), warnings and province counts.
+    """Daily click cap (parts are UTC+8 days) and warnings; then province counts
+    computed from the written capped-click table.
 
-    A 1-hour window can straddle a UTC+8 midnight, so window counts of a day
-    part also read the day before.
+    A 1-hour window can straddle a UTC+8 midnight, so the counts of a day part
+    read the capped clicks of that day and the day before.
     """
 
     def part(df: DataFrame) -> Column:
@@ -317,19 +318,25 @@ def ad_days(spark: SparkSession, root: str) -> PartitionedView:
     def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
         clicks = rows.select("log_offset", "user_id", "ad_id", "province", "city", "event_time")
         ranked = daily_click_rank(clicks, mk.CLICK_LIMIT)
-        passing = mk.passing_clicks(ranked)
         day = F.unix_date("click_day").cast("long").alias(PART)
-        counts = mk.province_counts(passing)
-        end_day = F.unix_date(utc8_day(F.unix_seconds("window_end") - F.lit(1))).cast("long").alias(PART)
         return {
-            "ad_click_cap": passing.select(
+            "ad_click_cap": mk.passing_clicks(ranked).select(
                 day, "log_offset", "user_id", "ad_id", "province", "city", F.timestamp_seconds("event_time").alias("ts")
             ),
             "ad_blacklist": mk.blacklist_warnings(ranked).select(day, "*"),
-            "ad_clicks_by_province": counts.select(end_day, "*"),
         }
 
-    return PartitionedView(spark, root, part, compute, reach_back=1)
+    def follow(outputs, parts: list[int]) -> dict[str, DataFrame]:
+        capped = outputs.latest("ad_click_cap")
+        needed = capped.where(F.col(PART).isin(sorted({p + d for p in parts for d in (-1, 0)})))
+        counts = mk.province_counts(needed.select("province", F.unix_seconds("ts").alias("event_time")))
+        end_day = F.unix_date(utc8_day(F.unix_seconds("window_end") - F.lit(1))).cast("long").alias(PART)
+        return {"ad_clicks_by_province": counts.select(end_day, "*")}
+
+    return PartitionedView(
+        spark, root, part, compute,
+        follow=follow, follow_reach_back=1, follow_names=("ad_clicks_by_province",),
+    )
 
 
 # ---------------------------------------------------------------- marketing
