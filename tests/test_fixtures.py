@@ -216,3 +216,31 @@ def test_enrich_payload(spark, root):
     assert json.loads(got["usr-1"]) == {"name": "Ann B", "age": None}
     assert json.loads(got["usr-2"]) == {"name": None, "age": 41}
     assert got["USR-1"] is None and got[" usr-1"] is None and got[""] is None
+
+
+@pytest.mark.parametrize("method,block", [("expand", None), ("frame", None), ("frame", 7), ("frame", 100)])
+def test_sliding_plans_match_brute_force(spark, method, block):
+    from clickweave.operators.windows import sliding_counts
+
+    # A dense key, a sparse key, a key with one row, repeated seconds and negative epochs.
+    rows = [("d", t) for t in range(-20, 40)] + [("d", 5)] * 3
+    rows += [("s", t) for t in (-31, 0, 29, 30, 31, 95, 200)] + [("o", 14)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    size, slide = 15, 5
+    got = {
+        (r.k, int(r.window_end.timestamp())): r.c
+        for r in sliding_counts(df, ["k"], "t", size, slide, "c", method=method, block=block).collect()
+    }
+    want = {}
+    for k, t in rows:
+        first_end = (t // slide) * slide + slide
+        for end in range(first_end, t + size + 1, slide):
+            if end - size <= t < end:
+                want[(k, end)] = want.get((k, end), 0) + 1
+    assert got == want
+    total = sliding_counts(df.select("t"), [], "t", size, slide, "c", method=method, block=block)
+    totals = {int(r.window_end.timestamp()): r.c for r in total.collect()}
+    want_total = {}
+    for (_, end), n in want.items():
+        want_total[end] = want_total.get(end, 0) + n
+    assert totals == want_total
