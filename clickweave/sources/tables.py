@@ -25,13 +25,13 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-def once_per_offset(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def once_per_offset(df: DataFrame) -> DataFrame:
     """Keep one row per ``log_offset``: a repeated delivery is an identical copy.
 
-    ``keys`` names columns the caller's next operator groups or partitions by.
-    When the data is already partitioned by them, adding them to the
-    de-duplication key lets Spark de-duplicate inside those partitions instead
-    of shuffling by ``log_offset`` first. Copies agree on every column, so the
-    result is the same either way.
+    ``df`` holds ``log_offset`` and columns derived from the record alone, so
+    copies agree on every column and a distinct over all of them keeps one row
+    per offset. Unlike keeping the first row per offset, a distinct runs as a
+    hash aggregate with map-side combine (string columns included), and a
+    partitioning on any of its columns already satisfies it.
     """
-    return df.dropDuplicates([*keys, "log_offset"])
+    return df.distinct()
