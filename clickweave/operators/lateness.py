@@ -3,20 +3,32 @@
 A row's watermark is the largest event time among rows that arrived before
 it, minus a disorder bound. That is a running maximum over the whole feed in
 arrival order ``(ingest_ts, log_offset)``. It is computed without an
-unpartitioned window over the events: rows are cut into arrival-time buckets,
-each bucket's maximum goes into a small table (one row per bucket), the
-prefix maxima of that table give each bucket's carried-in maximum, and the
-rest is a running maximum inside each bucket.
+unpartitioned window over the events: rows are cut into buckets of
+consecutive stream positions, each bucket's maximum goes into a small table
+(one row per bucket), the prefix maxima of that table give each bucket's
+carried-in maximum, and the rest is a running maximum inside each bucket.
+
+Within a feed, ``ingest_ts`` never decreases as ``log_offset`` grows, so
+position buckets follow arrival order. A bucket holds at most its width in
+records however bursty the arrivals, so a burst never lands in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Stream positions per arrival bucket: the most records one task orders.
+OFFSETS_PER_BUCKET = 1 << 18
+
+
+def offset_bucket(offsets_per_bucket: int = OFFSETS_PER_BUCKET, offset: str = "log_offset") -> Column:
+    """Arrival bucket of a record: its stream position divided into fixed-width ranges."""
+    return F.floor(F.col(offset) / F.lit(offsets_per_bucket)).cast("long")
+
 
 def arrival_watermarks(
-    rows: DataFrame, epoch: str, delay: int, arrival_bucket_seconds: int = 10
+    rows: DataFrame, epoch: str, delay: int, offsets_per_bucket: int = OFFSETS_PER_BUCKET
 ) -> DataFrame:
     """Add ``watermark_epoch``: max ``epoch`` of earlier arrivals minus ``delay``.
 
@@ -24,8 +36,7 @@ def arrival_watermarks(
     ``epoch`` (seconds). The first arrival has a NULL watermark. Rows with
     equal ``(ingest_ts, log_offset)`` must not occur (de-duplicate first).
     """
-    bucket = F.floor(F.unix_micros("ingest_ts") / F.lit(arrival_bucket_seconds * 1_000_000)).cast("long")
-    tagged = rows.withColumn("_abucket", bucket)
+    tagged = rows.withColumn("_abucket", offset_bucket(offsets_per_bucket))
     maxima = tagged.groupBy("_abucket").agg(F.max(epoch).alias("_bmax"))
     # One row per arrival bucket: small and bounded by the arrival time span.
     earlier = Window.orderBy("_abucket").rowsBetween(Window.unboundedPreceding, -1)

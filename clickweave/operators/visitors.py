@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.hashing import VISITOR_MAP_BITS, visitor_position
+from clickweave.operators.lateness import OFFSETS_PER_BUCKET, offset_bucket
 from clickweave.operators.prefix import bucketed_row_number
 
 
@@ -42,14 +43,15 @@ def approx_visitors(views: DataFrame, window_col: str = "_end", rsd: float = 0.0
 
 
 def running_visitors(
-    views: DataFrame, window_col: str = "_end", arrival_bucket_seconds: int = 60
+    views: DataFrame, window_col: str = "_end", offsets_per_bucket: int = OFFSETS_PER_BUCKET
 ) -> DataFrame:
     """One row per (window, visitor) at the visitor's first arrival in the window,
     numbered 1..n in arrival order ``(ingest_ts, log_offset)``.
 
     First arrivals are found by aggregation (combined map-side, so a busy
     visitor costs one row per task). The numbering is a prefix count split by
-    arrival bucket, so no single task has to sort a whole window.
+    buckets of stream positions (which follow arrival order), so no single
+    task sorts more than one bucket's first arrivals, even in a busy window.
     """
     first = views.groupBy(window_col, "user_id").agg(
         F.min(F.struct("ingest_ts", "log_offset")).alias("_first")
@@ -59,9 +61,7 @@ def running_visitors(
         "user_id",
         F.col("_first.ingest_ts").alias("_ingest"),
         F.col("_first.log_offset").alias("first_offset"),
-        F.floor(F.unix_micros(F.col("_first.ingest_ts")) / F.lit(arrival_bucket_seconds * 1_000_000))
-        .cast("long")
-        .alias("_abucket"),
+        offset_bucket(offsets_per_bucket, "_first.log_offset").alias("_abucket"),
     )
     return bucketed_row_number(
         first, [window_col], [F.col("_ingest"), F.col("first_offset")], "_abucket", "running_uv"

@@ -68,3 +68,19 @@ def test_cap_law(spark, sf001):
 
     per = capped.groupBy("user_id", "ad_id", utc8_day(F.unix_seconds("ts")).alias("d")).count()
     assert per.where(F.col("count") > 10).count() == 0
+
+
+def test_arrival_buckets_do_not_change_results(spark, sf001):
+    from clickweave.operators.lateness import arrival_watermarks
+    from clickweave.operators.visitors import running_visitors
+    from clickweave.sources.tables import once_per_offset
+
+    parsed = once_per_offset(traffic.requests(spark, sf001)).select("log_offset", "ingest_ts", "event_time")
+    wide = arrival_watermarks(parsed, "event_time", 60)
+    narrow = arrival_watermarks(parsed, "event_time", 60, offsets_per_bucket=97)
+    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+
+    v = once_per_offset(traffic.hourly_views(spark, sf001, ["log_offset", "ingest_ts", "user_id"]))
+    wide = running_visitors(v)
+    narrow = running_visitors(v, offsets_per_bucket=97)
+    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
