@@ -44,7 +44,9 @@ class PartitionedView:
 
     ``compute(store_rows, seed)`` returns named outputs, each with an
     ``_opart`` column. ``seed`` is the previous part's ``tail`` output when
-    ``carry`` is set, else None.
+    ``carry`` is set, else None. Every ``compact_every`` batches (0: never)
+    the outputs are compacted, so reads stay bounded by the current rows plus
+    the versions since.
     """
 
     spark: SparkSession
@@ -60,6 +62,7 @@ class PartitionedView:
     follow_reach_back: int = 0
     follow_names: tuple[str, ...] = ()
     after_write: Callable[[int], None] | None = None
+    compact_every: int = 50
     outputs: VersionedTable = field(init=False)
     derived: VersionedTable = field(init=False)
 
@@ -98,6 +101,10 @@ class PartitionedView:
             self._recompute_parts(batch_id, touched)
         if self.after_write is not None:
             self.after_write(batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.outputs.compact(batch_id)
+            if self.follow is not None:
+                self.derived.compact(batch_id)
 
     def _written_parts(self, target: str) -> list[int]:
         """Parts a batch wrote, from the ``_part=<n>`` folders of its store write."""

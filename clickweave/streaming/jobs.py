@@ -36,10 +36,16 @@ def run_feed(
     workspace: str,
     files_per_trigger: int | None = None,
     after_write: Callable[[int], None] | None = None,
+    compact_every: int | None = None,
 ) -> PartitionedView:
-    """Run the view of ``factory`` over the feed folders ``feeds`` (feed -> path) to completion."""
+    """Run the view of ``factory`` over the feed folders ``feeds`` (feed -> path) to completion.
+
+    ``compact_every``, when given, overrides how often the view compacts its outputs.
+    """
     view = factory(spark, f"{workspace}/view")
     view.after_write = after_write
+    if compact_every is not None:
+        view.compact_every = compact_every
     streams = {name: feed_stream(spark, path, name, files_per_trigger) for name, path in feeds.items()}
     if set(streams) == {"order_events", "receipts"}:
         stream = V.tx_rows(streams["order_events"], streams["receipts"])

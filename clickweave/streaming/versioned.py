@@ -6,6 +6,11 @@ Readers take, for each part, the rows of the latest batch that recomputed it.
 Nothing is ever deleted or overwritten, so a replayed batch only appends an
 identical copy, which readers drop. A part recomputed to nothing simply has
 no rows in its latest version.
+
+Compaction keeps reads from growing with the number of batches: it writes the
+current rows of every output as a *base* at a batch id, with a marker last.
+Readers then take the newest complete base and only the versions after it;
+partition pruning on the batch id skips every older version unread.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest = manifest
+        self._names: list[str] = []
 
     def _rows(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -34,6 +40,14 @@ class VersionedTable:
     def _manifest(self) -> str:
         return f"{self.root}/{self.manifest}"
 
+    def _base(self) -> str:
+        return f"{self.root}/{self.manifest}_base"
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
     def write(self, batch_id: int, parts: Iterable[int], outputs: dict[str, DataFrame]) -> None:
         """Record the outputs recomputed for ``parts`` by ``batch_id``.
 
@@ -42,6 +56,7 @@ class VersionedTable:
         only once all of its outputs are complete.
         """
         parts = sorted(set(parts))
+        self._names = list(outputs)
         for name, df in outputs.items():
             df.where(F.col(PART).isin(parts)).write.mode("append").parquet(
                 f"{self._rows(name)}/{BATCH}={batch_id}"
@@ -52,17 +67,51 @@ class VersionedTable:
         )
 
     def has_manifest(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._manifest())
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, path = self._fs_path(self._manifest())
         return bool(fs.exists(path))
 
+    def base_batch(self) -> int | None:
+        """Batch id of the newest complete base, or None before the first compaction."""
+        fs, path = self._fs_path(f"{self._base()}/_done")
+        if not fs.exists(path):
+            return None
+        prefix = f"{BATCH}="
+        ids = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+        ids = [int(n[len(prefix):]) for n in ids if n.startswith(prefix)]
+        return max(ids) if ids else None
+
+    def compact(self, batch_id: int) -> None:
+        """Write the current rows of the outputs of the last write as a base at ``batch_id``.
+
+        The marker is written after every output's base, so a base is used only
+        once complete; a repeated compaction appends identical rows. Before
+        this process has written, the output names are unknown and nothing is
+        done.
+        """
+        if not self._names:
+            return
+        for name in self._names:
+            self.latest(name).write.mode("append").parquet(f"{self._base()}/{name}/{BATCH}={batch_id}")
+        schema = T.StructType([T.StructField(BATCH, T.LongType())])
+        self.spark.createDataFrame([(int(batch_id),)], schema).write.mode("append").parquet(
+            f"{self._base()}/_done/{BATCH}={batch_id}"
+        )
+
     def latest(self, name: str) -> DataFrame:
         """Current rows of output ``name`` (with ``_opart``), one copy each."""
+        base = self.base_batch()
         manifest = self.spark.read.parquet(self._manifest())
-        current = manifest.groupBy(PART).agg(F.max(BATCH).alias(BATCH))
         rows = self.spark.read.parquet(self._rows(name))
-        return rows.join(current, [PART, BATCH]).drop(BATCH).distinct()
+        if base is not None:
+            manifest = manifest.where(F.col(BATCH) > base)
+            rows = rows.where(F.col(BATCH) > base)
+        current = manifest.groupBy(PART).agg(F.max(BATCH).alias(BATCH))
+        newer = rows.join(current, [PART, BATCH]).drop(BATCH)
+        if base is None:
+            return newer.distinct()
+        older = self.spark.read.parquet(f"{self._base()}/{name}/{BATCH}={base}")
+        older = older.join(current.select(PART), PART, "left_anti")
+        return newer.unionByName(older).distinct()
 
     def read(self, name: str) -> DataFrame:
         """Current rows of output ``name`` without the part column."""

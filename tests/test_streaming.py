@@ -74,3 +74,35 @@ def test_reconcile_stream_matches_batch(spark, tmp_path):
     for name, ref in (("tx_reconcile", orders.tx_reconcile), ("tx_unmatched_pays", orders.tx_unmatched_pays),
                       ("tx_unmatched_receipts", orders.tx_unmatched_receipts)):
         assert diff_rows(view.read(name).toPandas(), ref(spark, root).toPandas()) == ""
+
+
+def test_compacted_views_match_batch(spark, tmp_path):
+    from clickweave.plans import marketing
+
+    logins = feed_rows(LOGIN_ROWS)
+    _write_chunks(spark, str(tmp_path / "l"), "login_events", logins, [2] * 5)
+    view = jobs.run_feed(spark, V.login_alerts, {"login_events": str(tmp_path / "l")}, str(tmp_path / "wl"),
+                         files_per_trigger=1, compact_every=2)
+    assert view.outputs.base_batch() == 3
+    root = write_tables(spark, str(tmp_path / "tl"), {"login_events": logins})
+    assert diff_rows(view.read("login_fail_runs").toPandas(), login.login_fail_runs(spark, root).toPandas()) == ""
+
+    times = [0, 14, 28, 3590, 3600, 3610, 3624, 40, 7300, 3625]
+    people_rows = feed_rows([(7, "n", t) for t in times])
+    _write_chunks(spark, str(tmp_path / "p"), "person_events", people_rows, [3, 3, 4])
+    view = jobs.run_feed(spark, V.idle_counts, {"person_events": str(tmp_path / "p")}, str(tmp_path / "wp"),
+                         files_per_trigger=1, compact_every=1)
+    root = write_tables(spark, str(tmp_path / "tp"), {"person_events": people_rows})
+    assert diff_rows(view.read("ttl_running_count").toPandas(), people.ttl_running_count(spark, root).toPandas()) == ""
+
+    # Invented clicks on one ad around a UTC+8 midnight, arriving in three batches.
+    start = 1_511_711_988
+    clicks = feed_rows([(1, 1715, "beijing", "beijing", start + i) for i in range(13)]
+                       + [(2, 1715, "shanghai", "shanghai", start - 4000)])
+    _write_chunks(spark, str(tmp_path / "a"), "ad_clicks", clicks, [5, 5, 4])
+    view = jobs.run_feed(spark, V.ad_days, {"ad_clicks": str(tmp_path / "a")}, str(tmp_path / "wa"),
+                         files_per_trigger=1, compact_every=1)
+    assert view.derived.base_batch() == 2
+    root = write_tables(spark, str(tmp_path / "ta"), {"ad_clicks": clicks})
+    for name, ref in (("ad_click_cap", marketing.ad_click_cap), ("ad_clicks_by_province", marketing.ad_clicks_by_province)):
+        assert diff_rows(view.read(name).toPandas(), ref(spark, root).toPandas()) == ""
