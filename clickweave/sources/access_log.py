@@ -116,6 +116,15 @@ SELECT log_offset, ip, user_id, ts, url FROM ({_PARSED_LINES})
 WHERE method = 'GET' AND NOT (suffix(url, '.css') OR suffix(url, '.js') OR suffix(url, '.png') OR suffix(url, '.ico'))
 """
 
+ACCESS_LOG_QUARANTINE_SQL = """
+SELECT DISTINCT log_offset, line,
+       CASE WHEN len(p) < 7 THEN 'fewer than 7 fields' ELSE 'bad time' END AS reason
+FROM (SELECT log_offset, line, string_split(line, ',') AS p FROM access_lines)
+WHERE len(p) < 7
+   OR NOT coalesce(regexp_full_match(p[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   AND try_strptime(p[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL, false)
+"""
+
 KAFKA_PUBLISH_SQL = """
 SELECT DISTINCT CAST(log_offset AS VARCHAR) AS key, line AS value FROM access_lines
 """

@@ -84,3 +84,14 @@ def test_arrival_buckets_do_not_change_results(spark, sf001):
     wide = running_visitors(v)
     narrow = running_visitors(v, offsets_per_bucket=97)
     assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+
+
+def test_log_ingest_and_quarantine_partition_the_log(spark, sf001):
+    from clickweave.sources import access_log
+
+    clean = access_log.ingest_access_log(spark, sf001).select("log_offset")
+    bad = access_log.access_log_quarantine(spark, sf001).select("log_offset")
+    every = read_table(spark, sf001, "access_lines", ["log_offset"]).distinct()
+    assert clean.intersect(bad).count() == 0
+    both = clean.union(bad)
+    assert both.count() == every.count() and both.exceptAll(every).count() == 0

@@ -9,6 +9,7 @@ from clickweave.testing import diff_rows, duckdb_frame
 CASES = [
     (access_log.text_scan, access_log.TEXT_SCAN_SQL),
     (access_log.ingest_access_log, access_log.INGEST_ACCESS_LOG_SQL),
+    (access_log.access_log_quarantine, access_log.ACCESS_LOG_QUARANTINE_SQL),
     (traffic.filter_page_requests, access_log.FILTER_PAGE_REQUESTS_SQL),
     (ingest.ingest_user_behavior, ingest.INGEST_USER_BEHAVIOR_SQL),
     (ingest.ingest_login_events, ingest.INGEST_LOGIN_EVENTS_SQL),
