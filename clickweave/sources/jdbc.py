@@ -11,6 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweave.session import shared_dir
+
 log = logging.getLogger(__name__)
 
 
@@ -41,7 +43,9 @@ class Snapshot:
         now = self._clock()
         if self._df is None or now - (self._loaded_at or 0) >= self.interval:
             try:
-                self._df = self._load().checkpoint(eager=True)
+                fresh = self._load()
+                shared_dir(fresh.sparkSession)
+                self._df = fresh.checkpoint(eager=True)
                 self._loaded_at = now
             except Exception:
                 if self._df is None:
