@@ -43,7 +43,8 @@ def test_login_stream_matches_batch(spark, tmp_path, sizes):
         assert diff_rows(view.read(name).toPandas(), ref(spark, root).toPandas()) == ""
 
 
-def test_idle_count_stream_with_restart(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_idle_count_stream_with_restart(spark, tmp_path, compact_every):
     times = [0, 14, 28, 3590, 3600, 3610, 3624, 40, 7300, 3625]
     rows = feed_rows([(7, "n", t) for t in times] + [(8, "m", t) for t in (3599, 3605)])
     folder = str(tmp_path / "in")
@@ -57,8 +58,10 @@ def test_idle_count_stream_with_restart(spark, tmp_path):
             raise RuntimeError("stop after write")
 
     with pytest.raises(Exception):
-        jobs.run_feed(spark, V.idle_counts, {"person_events": folder}, ws, files_per_trigger=1, after_write=crash)
-    view = jobs.run_feed(spark, V.idle_counts, {"person_events": folder}, ws, files_per_trigger=1)
+        jobs.run_feed(spark, V.idle_counts, {"person_events": folder}, ws, files_per_trigger=1, after_write=crash,
+                      compact_every=compact_every)
+    view = jobs.run_feed(spark, V.idle_counts, {"person_events": folder}, ws, files_per_trigger=1,
+                         compact_every=compact_every)
     root = write_tables(spark, str(tmp_path / "tables"), {"person_events": rows})
     assert diff_rows(view.read("ttl_running_count").toPandas(), people.ttl_running_count(spark, root).toPandas()) == ""
 
