@@ -219,6 +219,32 @@ def find_passages(
     )
 
 
+def keep_clean(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows, with all their columns, whose text holds no benchmark passage."""
+    at = documents.columns.index("text")
+
+    def without(ids: list, texts: list, last: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            windows = Windows(ids, texts, window)
+            for batch in batches:
+                for piece in words.pieces(batch.column(at)):
+                    data = words.lower(piece.data)
+                    found = words.split(data, piece.offsets, words.ALPHANUMERIC)
+                    clean = np.ones(len(piece.offsets) - 1, bool)
+                    if len(found.starts) and len(windows.terms):
+                        postings = Postings(words.hashes(data, found.starts, found.ends), windows.terms)
+                        if len(postings.keys):
+                            _, place = find(postings, windows, found.bounds)
+                            clean[np.searchsorted(found.bounds, place, "right") - 1] = False
+                    yield batch.slice(piece.first, len(clean)).filter(pa.array(clean))
+
+        return run
+
+    for block in item_blocks(benchmark, block_bytes):
+        documents = documents.mapInArrow(without(*block), documents.schema)
+    return documents
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """For every document: its words, those inside benchmark passages, and a digest of the items found."""
     found = find_passages(

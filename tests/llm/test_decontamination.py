@@ -63,6 +63,8 @@ def test_small_items_blocks_and_odd_rows(spark):
         rows = D.find_passages(documents, benchmark, block_bytes=block_bytes).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == expected
         assert {r.doc_id for r in rows if r.n_near and not r.n_hit} == {6}
+        clean = D.keep_clean(documents.withColumn("n_hit", documents.doc_id), benchmark, block_bytes=block_bytes)
+        assert [r.doc_id for r in clean.collect()] == [d for d, _ in docs if not expected[d][1]] and clean.columns[-1] == "n_hit"
 
 
 def test_no_items(spark):
