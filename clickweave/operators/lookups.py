@@ -1,4 +1,4 @@
-"""Lookup snapshots: the latest row per key, and size-checked broadcast."""
+"""Lookup snapshots: the latest row per key."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per ``key``: the one with the largest ``order``; a later duplicate wins.
 
@@ -20,11 +16,3 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str], keep: Sequence
     ordkey = F.struct(*order)
     best = F.max_by(F.struct(*keep), ordkey)
     return df.groupBy(key).agg(best.alias("_best")).select(key, *[F.col(f"_best.{c}").alias(c) for c in keep])
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count shows it has at most ``max_rows`` rows.
-
-    Above that, the join falls back to a shuffle join planned by Spark.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

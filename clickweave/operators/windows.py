@@ -2,9 +2,8 @@
 
 Sliding windows are computed from panes: rows are first counted per key and
 pane (a slice of width gcd(size, slide)), with map-side partial aggregation,
-so a row is never copied ``size / slide`` times. Pane counts then become
-window counts either by expansion to the windows holding each pane (sparse
-per-key series) or by range-frame sums over the sorted panes (dense series).
+so a row is never copied ``size / slide`` times. Window counts are running sums
+of what panes add and take away.
 """
 
 from __future__ import annotations
@@ -37,7 +36,6 @@ def sliding_counts(
     slide: int,
     count_name: str = "count",
     unit: str = "s",
-    method: str | None = None,
     block: int | None = None,
 ) -> DataFrame:
     """Count rows per key in half-open sliding windows ``[end - size, end)``.
@@ -45,17 +43,6 @@ def sliding_counts(
     ``rows`` holds one row per record (de-duplicate first). Windows are aligned
     to the epoch, ends are multiples of ``slide`` plus ``size``, and windows
     without rows give no row. Returns ``keys..., window_end (timestamp), count``.
-
-    Rows are first counted per pane (map-side combined). ``method`` picks how
-    pane counts become window counts:
-
-    - ``"expand"`` (default with keys): each pane count is copied to the
-      ``size / slide`` windows holding it and summed by hash aggregation. Per-key
-      series are sparse, so the output is about as large as the expansion.
-    - ``"frame"`` (default without keys): a dense series, where neighbouring
-      panes share nearly all their windows. Each window end is generated once
-      and counted by a range-frame sum over the sorted panes, so the work is
-      proportional to panes plus output rather than panes times windows.
     """
     pane = gcd(size, slide)
     counts = (
@@ -63,66 +50,10 @@ def sliding_counts(
         .groupBy(*keys, "_t")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    method = method or ("expand" if keys else "frame")
-    if method == "frame":
-        return frame_panes(counts, keys, "_t", "_n", size, slide, count_name, unit, block or size * 2)
-    if keys:
-        # Pane rows per key are bounded by span / pane, so one key's panes fit
-        # a task; clustering by key lets the expansion aggregate locally.
-        counts = counts.repartition(*keys)
-    return expand_panes(counts, keys, "_t", "_n", size, slide, count_name, unit)
-
-
-def frame_panes(
-    counts: DataFrame,
-    keys: Sequence[str],
-    pane_col: str,
-    n_col: str,
-    size: int,
-    slide: int,
-    count_name: str,
-    unit: str,
-    block: int,
-) -> DataFrame:
-    """Window counts from pane counts by range-frame sums, one row per window end.
-
-    Pane counts are clustered by key and time block (``block`` wide); a pane is
-    copied to each block its windows end in, at most ``1 + size / block``. In a
-    block, a pane adds the window ends after the previous pane's last end, so
-    each end appears once; a frame over the preceding ``size`` sums its panes.
-    Blocks bound the rows one task sorts, also for a single dense series.
-    """
-    p = F.col(pane_col)
-    lo = p - F.lit(size) - F.pmod(p - F.lit(size), F.lit(slide)) + F.lit(slide + size)
-    hi = p - F.pmod(p, F.lit(slide)) + F.lit(size)
-    blocks = F.sequence(F.floor(lo / F.lit(block)).cast("long"), F.floor(hi / F.lit(block)).cast("long"))
-    spread = counts.select(*keys, p.alias("_t"), F.col(n_col).alias("_n"), lo.alias("_lo"), hi.alias("_hi"),
-                           F.explode(blocks).alias("_blk"))
-
-    w = Window.partitionBy(*keys, "_blk").orderBy("_t")
-    spread = spread.withColumn("_prev_hi", F.lag("_hi").over(w))
-    b_start = F.col("_blk") * F.lit(block)
-    b_end = b_start + F.lit(block)
-    gap = b_start - F.col("_lo")
-    first = F.col("_lo") + F.when(gap > 0, F.ceil(gap / F.lit(slide))).otherwise(F.lit(0)).cast("long") * F.lit(slide)
-    over = F.col("_hi") - (b_end - F.lit(1))
-    last = F.col("_hi") - F.when(over > 0, F.ceil(over / F.lit(slide))).otherwise(F.lit(0)).cast("long") * F.lit(slide)
-    new_from = F.greatest(first, F.coalesce(F.col("_prev_hi") + F.lit(slide), first))
-    step = F.lit(slide).cast("long")
-    new_ends = F.when(new_from <= last, F.sequence(new_from.cast("long"), last.cast("long"), step)).otherwise(
-        F.array().cast("array<long>")
-    )
-    items = F.concat(
-        F.array(F.struct(F.col("_t").alias("t"), F.col("_n").alias("n"), F.lit(False).alias("end"))),
-        F.transform(new_ends, lambda e: F.struct(e.alias("t"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("end"))),
-    )
-    timeline = spread.select(*keys, "_blk", F.explode(items).alias("_i")).select(*keys, "_blk", "_i.*")
-    frame = Window.partitionBy(*keys, "_blk").orderBy("t").rangeBetween(-size, -1)
-    ended = timeline.withColumn(count_name, F.sum("n").over(frame)).where("end")
-    return ended.select(*keys, end_timestamp("t", unit).alias("window_end"), count_name)
+    return window_counts(counts, keys, "_t", "_n", size, slide, count_name, unit, block=block)
 
 
-def expand_panes(
+def window_counts(
     counts: DataFrame,
     keys: Sequence[str],
     pane_col: str,
@@ -132,25 +63,45 @@ def expand_panes(
     count_name: str,
     unit: str = "s",
     first_end: Column | None = None,
+    block: int | None = None,
 ) -> DataFrame:
-    """Spread per-pane counts over every sliding window that contains the pane.
+    """Window counts from pane counts, by what changes from one window to the next.
+
+    A pane adds its count at the first window that holds it and takes it away after
+    the last one. A running sum over these changes is the count of every window up
+    to the next change. Changes are summed within time blocks, and a pane counts in
+    each block that its windows start in, so a key's whole history, or a series
+    without keys, never lies in one task.
 
-    A pane starting at ``p`` lies in the windows starting at the multiples of
-    ``slide`` in ``(p - size, p]``. ``first_end``, when given, is a per-row lower
-    bound on the window ends to keep.
+    ``first_end``, when given, is a per-row lower bound on the window ends to keep.
     """
-    p = F.col(pane_col)
-    lo = p - F.lit(size) - F.pmod(p - F.lit(size), F.lit(slide)) + F.lit(slide + size)
-    hi = p - F.pmod(p, F.lit(slide)) + F.lit(size)
-    if first_end is not None:
-        lo = F.greatest(lo, first_end)
     step = F.lit(slide).cast("long")
-    exploded = counts.where(lo <= hi).select(
-        *keys, F.explode(F.sequence(lo.cast("long"), hi.cast("long"), step)).alias("_end"), n_col
+    block = max(slide, (block or 8 * size) // slide * slide)
+    p = F.col(pane_col).cast("long")
+    low = p - F.lit(size) - F.pmod(p - F.lit(size), step) + step
+    high = p - F.pmod(p, step)
+    if first_end is not None:
+        low = F.greatest(low, first_end - F.lit(size))
+    blocks = F.sequence(F.floor(low / F.lit(block)), F.floor(high / F.lit(block)))
+    spread = counts.where(low <= high).select(
+        *keys, low.alias("_low"), (high + step).alias("_stop"), F.col(n_col).alias("_n"), F.explode(blocks).alias("_block")
+    )
+    edge = F.col("_block") * F.lit(block)
+    change = F.explode(
+        F.array(
+            F.struct(F.greatest("_low", edge).alias("at"), F.col("_n").alias("n")),
+            F.struct(F.least("_stop", edge + F.lit(block)).alias("at"), (-F.col("_n")).alias("n")),
+        )
     )
-    return exploded.groupBy(*keys, "_end").agg(F.sum(n_col).alias(count_name)).select(
-        *keys, end_timestamp("_end", unit).alias("window_end"), count_name
+    changes = spread.repartition(*keys, "_block").select(*keys, "_block", change.alias("_c"))
+    changes = changes.groupBy(*keys, "_block", F.col("_c.at").alias("_at")).agg(F.sum("_c.n").alias("_n"))
+    order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    running = changes.select(
+        *keys, "_at", F.lead("_at").over(order).alias("_next"), F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(count_name)
     )
+    starts = F.explode(F.sequence(F.col("_at"), F.col("_next") - step, step)).alias("_start")
+    ended = running.where(F.col(count_name) > 0).select(*keys, starts, count_name)
+    return ended.select(*keys, end_timestamp(F.col("_start") + F.lit(size), unit).alias("window_end"), count_name)
 
 
 def tumbling_counts(

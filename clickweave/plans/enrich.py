@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators.lookups import latest_per_key, sized_broadcast
+from clickweave.operators.lookups import latest_per_key
 from clickweave.sources.tables import once_per_offset, read_table
 
 
@@ -24,12 +24,12 @@ def enrich_messages(messages: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Left-join messages to the snapshot on exact ``value == user_key``; add a JSON payload.
 
     The payload has exactly the fields name and age (JSON null where stored
-    NULL), or is NULL when no profile matches. The snapshot is broadcast only
-    when its row count is within the limit.
+    NULL), or is NULL when no profile matches. Spark broadcasts the snapshot if
+    its size in bytes allows it.
     """
     dim = snapshot.select(F.col("user_key").alias("value"), "name", "age", F.lit(True).alias("_hit"))
     payload = F.when(F.col("_hit"), F.to_json(F.struct("name", "age"), {"ignoreNullFields": "false"}))
-    return messages.join(sized_broadcast(dim), "value", "left").select(
+    return messages.join(dim, "value", "left").select(
         "log_offset", "value", "name", "age", payload.alias("payload")
     )
 

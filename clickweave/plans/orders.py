@@ -113,10 +113,11 @@ def payment_audit(outcomes: DataFrame, pairs: DataFrame) -> DataFrame:
         F.when(F.col("closed"), F.col("close_offset")).alias("pay_offset"),
         F.when(F.col("closed"), F.col("close_tx_id")).alias("tx_id"),
     )
-    p = pairs.select("pay_offset", "receipt_offset")
-    return o.join(p, "pay_offset", "left").select(
-        "order_id", "create_offset", "result_state", "pay_offset", "tx_id", "receipt_offset"
-    )
+    names = ["order_id", "create_offset", "result_state", "pay_offset", "tx_id", "receipt_offset"]
+    paid = o.where("pay_offset IS NOT NULL").join(pairs.select("pay_offset", "receipt_offset"), "pay_offset", "left")
+    # Timed-out creations have no payment to join: their NULL keys would all meet in one task.
+    timed_out = o.where("pay_offset IS NULL").withColumn("receipt_offset", F.lit(None).cast("long"))
+    return paid.select(*names).union(timed_out.select(*names))
 
 
 def order_payment_audit(spark: SparkSession, root: str) -> DataFrame:

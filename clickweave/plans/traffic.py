@@ -15,7 +15,7 @@ from clickweave.operators.visitors import (
     exact_visitors,
     running_visitors,
 )
-from clickweave.operators.windows import end_timestamp, expand_panes, sliding_counts, tumbling_counts, tumbling_end
+from clickweave.operators.windows import end_timestamp, sliding_counts, tumbling_counts, tumbling_end, window_counts
 from clickweave.sources.access_log import requests
 from clickweave.sources.tables import once_per_offset, read_table
 
@@ -179,9 +179,8 @@ def counts_with_lateness(
         marked.select("url", window_start("event_time", slide).alias("_pane"), first_end.alias("_first_end"))
         .groupBy("url", "_pane", "_first_end")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .repartition("url")
     )
-    return expand_panes(counts, ["url"], "_pane", "_n", size, slide, "request_count", first_end=F.col("_first_end"))
+    return window_counts(counts, ["url"], "_pane", "_n", size, slide, "request_count", first_end=F.col("_first_end"))
 
 
 def too_late(

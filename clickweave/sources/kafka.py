@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 def topic_stream(
     spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest", **options: str
 ) -> DataFrame:
-    """Subscribe to ``topic``; rows are ``log_offset, ingest_ts, value`` (value as string).
+    """Subscribe to ``topic``; rows are ``log_partition, log_offset, ingest_ts, value`` (value as string).
+
+    Offsets count within a partition, so a message's key is both columns.
 
     Reader progress is kept by the query's checkpoint, so a restart resumes
     where the last committed micro-batch ended.
@@ -29,22 +31,13 @@ def topic_stream(
         reader = reader.option(k, v)
     raw = reader.load()
     return raw.select(
+        F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("ingest_ts"),
         F.col("value").cast("string").alias("value"),
     )
 
 
-def distinct_messages(stream: DataFrame, redelivery_window: str = "10 minutes") -> DataFrame:
-    """Drop repeated deliveries of a message (same log_offset and arrival time).
-
-    A copy carries its original's arrival time, so state is kept only for
-    ``redelivery_window`` of arrival time; a copy older than that is behind
-    the watermark and dropped as late, which is equally right.
-    """
-    return stream.withWatermark("ingest_ts", redelivery_window).dropDuplicatesWithinWatermark(["log_offset"])
-
-
 def line_records(lines: DataFrame) -> DataFrame:
     """One message per distinct log line: key is the log_offset in decimal, value the line as is."""
     once = lines.select("log_offset", "line").dropDuplicates(["log_offset"])

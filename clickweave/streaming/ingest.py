@@ -1,61 +1,140 @@
 """Streaming ingest of a feed into a clean table and a quarantine table.
 
-Repeated deliveries are dropped with a watermark on arrival time: a copy
-carries its original's ``ingest_ts``, so state is kept only for the
-re-delivery window. Both tables are appended under the micro-batch id, and
-readers keep one row per ``log_offset``, so a replayed batch changes nothing.
+Each micro-batch writes its records to folders of its own, so a replayed batch
+replaces what it wrote before. A record counts once: what earlier batches have
+stored under the same offset is left out, however late the copy or the original
+arrives. Only stored offsets in the batch's own range are read for that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickweave.session import workspace as new_workspace
 from clickweave.sources.access_log import parse_lines
 from clickweave.sources.ingest import split_valid
+from clickweave.sources.schemas import schema_of
+from clickweave.sources.tables import table_path
 from clickweave.streaming.sources import feed_stream
 
+BATCH = "_batch"
 
-class IngestSink:
-    """foreachBatch sink writing clean rows and quarantined records of one feed."""
+Split = Callable[[DataFrame], dict[str, DataFrame]]
 
-    def __init__(self, spark: SparkSession, out: str, feed: str):
-        self.spark = spark
-        self.out = out.rstrip("/")
-        self.feed = feed
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if self.feed == "access_lines":
-            parsed = parse_lines(batch.select("log_offset", "ingest_ts", "line"))
+def split_feed(feed: str) -> Split:
+    """The clean and the quarantined records of ``feed``."""
+
+    def split(rows: DataFrame) -> dict[str, DataFrame]:
+        if feed != "access_lines":
+            clean, bad = split_valid(rows, feed)
+        else:
+            parsed = parse_lines(rows.select("log_offset", "ingest_ts", "line").distinct())
             clean = parsed.where("reason IS NULL").select("log_offset", "ip", "user_id", "ts", "method", "url")
             bad = parsed.where("reason IS NOT NULL").select("log_offset", "line", "reason")
-        else:
-            clean, bad = split_valid(batch, self.feed)
-        clean.write.mode("append").parquet(f"{self.out}/clean/_batch={batch_id}")
-        bad.write.mode("append").parquet(f"{self.out}/quarantine/_batch={batch_id}")
-        batch.unpersist()
+        return {"clean": clean, "quarantine": bad}
+
+    return split
+
+
+class TableSink:
+    """foreachBatch sink that adds each record once to one of several tables.
+
+    ``split`` divides records into tables, all with the columns ``key``: the offset,
+    and for topics the partition too, since offsets repeat between partitions.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, rows: DataFrame, split: Split, key: Sequence[str] = ("log_offset",)):
+        self.spark, self.out, self.split, self.key = spark, out.rstrip("/"), split, list(key)
+        self.schemas = {name: table.schema for name, table in split(rows).items()}
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            low, high = batch.agg(F.min("log_offset"), F.max("log_offset")).first()
+            new = batch
+            if batch_id and low is not None:
+                for name in self.schemas:
+                    stored = self._stored(name).where(F.col("log_offset").between(low, high) & (F.col(BATCH) != batch_id))
+                    new = new.join(stored.select(*self.key), self.key, "left_anti")
+            for name, table in self.split(new).items():
+                table.write.mode("overwrite").parquet(f"{self.out}/{name}/{BATCH}={batch_id}")
+        finally:
+            batch.unpersist()
+
+    def _stored(self, name: str) -> DataFrame:
+        schema = self.schemas[name].add(BATCH, "long") if BATCH not in self.schemas[name].names else self.schemas[name]
+        return self.spark.read.schema(schema).parquet(f"{self.out}/{name}")
 
     def read(self, table: str = "clean") -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/{table}").drop("_batch").dropDuplicates(["log_offset"])
+        return self._stored(table).drop(BATCH)
+
+
+def run_once(stream: DataFrame, sink: TableSink, checkpoint: str) -> TableSink:
+    """Write what ``stream`` has available now; a later call goes on from ``checkpoint``."""
+    writer = stream.writeStream.foreachBatch(sink.process).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return sink
 
 
 def run_ingest(
-    spark: SparkSession,
-    feed: str,
-    path: str,
-    workspace: str,
-    files_per_trigger: int | None = None,
-    redelivery_window: str = "10 minutes",
-) -> IngestSink:
+    spark: SparkSession, feed: str, path: str, workspace: str, files_per_trigger: int | None = None
+) -> TableSink:
     """Ingest the ``feed`` files arriving under ``path`` until the available input is done."""
-    stream = feed_stream(spark, path, feed, files_per_trigger)
-    once = stream.withWatermark("ingest_ts", redelivery_window).dropDuplicatesWithinWatermark(["log_offset"])
-    sink = IngestSink(spark, f"{workspace}/tables", feed)
-    q = (
-        once.writeStream.foreachBatch(sink.process)
-        .option("checkpointLocation", f"{workspace}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return sink
+    empty = spark.createDataFrame([], schema_of(feed))
+    sink = TableSink(spark, f"{workspace}/tables", empty, split_feed(feed))
+    return run_once(feed_stream(spark, path, feed, files_per_trigger), sink, f"{workspace}/checkpoint")
+
+
+def _ingested(spark: SparkSession, root: str, feed: str, table: str = "clean") -> DataFrame:
+    """Ingest the table of ``feed`` under ``root`` in a fresh workspace and read one of the tables written."""
+    path = table_path(root, feed)[:-1] + "[t]"  # a pattern, so that a single file can be a stream's source
+    return run_ingest(spark, feed, path, new_workspace(spark, f"ingest-{feed}")).read(table)
+
+
+def ingest_user_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """Shop behaviour events as a clean typed table."""
+    return _ingested(spark, root, "user_behavior")
+
+
+def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed web-server requests as a typed table."""
+    return _ingested(spark, root, "access_lines")
+
+
+def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed log lines with the reason."""
+    return _ingested(spark, root, "access_lines", "quarantine")
+
+
+def ingest_login_events(spark: SparkSession, root: str) -> DataFrame:
+    """Login attempts as a clean typed table."""
+    return _ingested(spark, root, "login_events")
+
+
+def ingest_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Ad clicks as a clean typed table."""
+    return _ingested(spark, root, "ad_clicks")
+
+
+def ingest_marketing_events(spark: SparkSession, root: str) -> DataFrame:
+    """App promotion events as a clean typed table, timed to the millisecond."""
+    return _ingested(spark, root, "marketing_events")
+
+
+def ingest_order_events(spark: SparkSession, root: str) -> DataFrame:
+    """Order lifecycle events as a clean typed table."""
+    return _ingested(spark, root, "order_events")
+
+
+def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Payment-provider receipts as a clean typed table."""
+    return _ingested(spark, root, "receipts")
+
+
+def ingest_person_events(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed person events as a clean typed table."""
+    return _ingested(spark, root, "person_events")

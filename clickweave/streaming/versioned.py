@@ -68,7 +68,11 @@ class VersionedTable:
 
     def has_manifest(self) -> bool:
         fs, path = self._fs_path(self._manifest())
-        return bool(fs.exists(path))
+        return bool(fs.exists(path)) and not self._parts().isEmpty()
+
+    def _parts(self) -> DataFrame:
+        """The manifest's rows; none if a first write was interrupted."""
+        return self.spark.read.schema(f"{PART} long, {BATCH} long").parquet(self._manifest())
 
     def base_batch(self) -> int | None:
         """Batch id of the newest complete base, or None before the first compaction."""
@@ -100,7 +104,7 @@ class VersionedTable:
     def latest(self, name: str) -> DataFrame:
         """Current rows of output ``name`` (with ``_opart``), one copy each."""
         base = self.base_batch()
-        manifest = self.spark.read.parquet(self._manifest())
+        manifest = self._parts()
         rows = self.spark.read.parquet(self._rows(name))
         if base is not None:
             manifest = manifest.where(F.col(BATCH) > base)

@@ -145,7 +145,8 @@ def _stamp_lines(view: PartitionedView, batch: DataFrame, batch_id: int) -> Data
     hw_dir = f"{view.root}/high_water"
     carried = None
     if _exists(spark, hw_dir):
-        earlier = spark.read.parquet(hw_dir).where(F.col("_batch") < batch_id)
+        # With a schema, as a first write that was interrupted leaves a folder without files.
+        earlier = spark.read.schema("max_event_time long, _batch long").parquet(hw_dir).where(F.col("_batch") < batch_id)
         carried = earlier.agg(F.max("max_event_time")).first()[0]
     lines = batch.select("log_offset", "ingest_ts", "line").persist()
     bad = parse_lines(lines).where(F.col("reason").isNotNull()).select("log_offset", "line", "reason")

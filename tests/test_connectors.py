@@ -7,7 +7,7 @@ from clickweave.sources.jdbc import Snapshot
 from clickweave.sources.kafka import line_records
 from clickweave.streaming.ingest import run_ingest
 from clickweave.streaming.sinks import name_upsert_batches
-from tests.tables import feed_rows, write_tables
+from tests.tables import arrival, feed_rows, write_tables
 
 
 def test_ingest_stream_dedups_and_quarantines(spark, tmp_path):
@@ -66,3 +66,35 @@ def test_upsert_batches_in_order(spark):
     handle(b1, 0)
     handle(b2, 1)
     assert sorted(tuple(r) for r in table["t"].collect()) == [("a", 1), ("b", None)]
+
+
+def test_late_originals_and_equal_offsets_survive_a_restart(spark, tmp_path):
+    from clickweave.sources.schemas import schema_of
+    from clickweave.streaming.ingest import TableSink, run_once
+
+    hours = [0, 9, 1, 9]  # the third file holds an original that arrives hours late
+    rows = [(o, arrival(3_600_000 * h), 1, 10, 1, "pv", 100) for o, h in zip((5, 6, 1, 6), hours)]
+    folder, ws = str(tmp_path / "in"), str(tmp_path / "ws")
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema_of("user_behavior")).write.parquet(f"{folder}/chunk={i}")
+        sink = run_ingest(spark, "user_behavior", folder, ws)
+    assert sorted(r.log_offset for r in sink.read().collect()) == [1, 5, 6]
+
+    schema = "log_partition int, log_offset long, value string"
+    key = ["log_partition", "log_offset"]
+    source = str(tmp_path / "topic")
+    for i, part in enumerate([[(0, 0, "a"), (1, 0, "b")], [(1, 0, "b"), (1, 1, "c")]]):
+        spark.createDataFrame(part, schema).write.parquet(f"{source}/file={i}")
+        stream = spark.readStream.schema(schema).parquet(source)
+        topic = TableSink(spark, f"{ws}/topic", spark.createDataFrame([], schema), lambda r: {"messages": r.distinct()}, key)
+        run_once(stream, topic, f"{ws}/topic-checkpoint")
+    assert sorted(r.value for r in topic.read("messages").collect()) == ["a", "b", "c"]
+
+
+def test_ingest_starts_over_an_interrupted_first_write(spark, tmp_path):
+    from clickweave.sources.schemas import schema_of
+
+    folder, ws = str(tmp_path / "in"), str(tmp_path / "ws")
+    spark.createDataFrame(feed_rows([(1, 10, 1, "pv", 100)]), schema_of("user_behavior")).write.parquet(f"{folder}/chunk=0")
+    (tmp_path / "ws/tables/clean/_batch=0/_temporary/0").mkdir(parents=True)
+    assert run_ingest(spark, "user_behavior", folder, ws).read().count() == 1

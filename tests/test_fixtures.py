@@ -218,8 +218,8 @@ def test_enrich_payload(spark, root):
     assert got["USR-1"] is None and got[" usr-1"] is None and got[""] is None
 
 
-@pytest.mark.parametrize("method,block", [("expand", None), ("frame", None), ("frame", 7), ("frame", 100)])
-def test_sliding_plans_match_brute_force(spark, method, block):
+@pytest.mark.parametrize("block", [None, 5, 15, 100])
+def test_sliding_plans_match_brute_force(spark, block):
     from clickweave.operators.windows import sliding_counts
 
     # A dense key, a sparse key, a key with one row, repeated seconds and negative epochs.
@@ -229,7 +229,7 @@ def test_sliding_plans_match_brute_force(spark, method, block):
     size, slide = 15, 5
     got = {
         (r.k, int(r.window_end.timestamp())): r.c
-        for r in sliding_counts(df, ["k"], "t", size, slide, "c", method=method, block=block).collect()
+        for r in sliding_counts(df, ["k"], "t", size, slide, "c", block=block).collect()
     }
     want = {}
     for k, t in rows:
@@ -238,7 +238,7 @@ def test_sliding_plans_match_brute_force(spark, method, block):
             if end - size <= t < end:
                 want[(k, end)] = want.get((k, end), 0) + 1
     assert got == want
-    total = sliding_counts(df.select("t"), [], "t", size, slide, "c", method=method, block=block)
+    total = sliding_counts(df.select("t"), [], "t", size, slide, "c", block=block)
     totals = {int(r.window_end.timestamp()): r.c for r in total.collect()}
     want_total = {}
     for (_, end), n in want.items():

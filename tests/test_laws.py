@@ -57,9 +57,14 @@ def test_ranks_have_no_gaps(spark, sf001):
 
 
 def test_lateness_partition(spark, sf001):
-    late = traffic.late_events(spark, sf001).select("log_offset")
-    marked = traffic.lateness_rows(spark, sf001)
-    assert late.join(marked, "log_offset").count() == late.count()
+    # A request is late exactly when it adds to no window's count.
+    marked = traffic.lateness_rows(spark, sf001).persist()
+    late = traffic.too_late(marked).select("log_offset")
+    on_time = marked.join(late, "log_offset", "left_anti")
+    assert 0 < late.count() < marked.count()
+    assert traffic.counts_with_lateness(marked.join(late, "log_offset")).count() == 0
+    alone = on_time.withColumn("url", F.col("log_offset"))
+    assert traffic.counts_with_lateness(alone).select("url").distinct().count() == on_time.count()
 
 
 def test_cap_law(spark, sf001):
