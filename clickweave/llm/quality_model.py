@@ -81,16 +81,17 @@ class QualityModel:
         }
         self.centre, self.spread, self.temperature = 0.0, 1.0, 1.0
 
-    def learn_vectors(self, data: np.ndarray, offsets: np.ndarray) -> None:
+    def learn_vectors(self, column: pa.Array) -> None:
         """Add the index vectors of each word's neighbours in the same text to its own."""
-        by_letters, by_form, bounds = names(data, offsets)
-        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         index, context = index_vectors(), np.zeros_like(self.vectors)
-        for own in (by_letters, by_form):
+        for piece in words.pieces(column):
+            by_letters, by_form, bounds = names(piece.data, piece.offsets)
+            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             near = np.flatnonzero(owner[1:] == owner[:-1])
-            for here, there in ((near, near + 1), (near + 1, near)):
-                pairs, count = np.unique(own[here] << 32 | by_form[there], return_counts=True)
-                np.add.at(context, pairs >> 32, index[pairs & 0xFFFFFFFF] * count[:, None])
+            for own in (by_letters, by_form):
+                for here, there in ((near, near + 1), (near + 1, near)):
+                    pairs, count = np.unique(own[here] << 32 | by_form[there], return_counts=True)
+                    np.add.at(context, pairs >> 32, index[pairs & 0xFFFFFFFF] * count[:, None])
         size = np.linalg.norm(context, axis=1, keepdims=True)
         self.vectors = index / ENTRIES**0.5 + np.divide(context, size, out=context, where=size > 0)
 
@@ -144,8 +145,7 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS)
     model = QualityModel()
     if len({r.quality for r in found}) == 2:
         column = pa.array([r.text for r in found], pa.string())
-        whole = next(words.pieces(column, 1 << 62))
-        model.learn_vectors(whole.data, whole.offsets)
+        model.learn_vectors(column)
         features = np.concatenate([model.pooled(p.data, p.offsets) for p in words.pieces(column)])
         order = np.random.default_rng(10).permutation(len(found))
         model.fit(features[order], np.array([r.quality for r in found], float)[order])
