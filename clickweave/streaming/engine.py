@@ -20,11 +20,16 @@ part reads. Sequences whose state can run across many parts (idle-reset
 counts, reconciliation chains) instead use ``carry``: a per-part *tail*
 output seeds the next slice, and a batch recomputes every part from the
 first one it touched onward.
+
+Some rows only become certain with time: that an order was never paid, or that
+no event lies between two others. ``certain_after`` gives the time that every
+feed must have passed before readers see such a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +52,12 @@ class PartitionedView:
     ``carry`` is set, else None. Every ``compact_every`` batches (0: never)
     the outputs are compacted, so reads stay bounded by the current rows plus
     the versions since.
+
+    ``prepare`` gives the records to store for a micro-batch, and releases what it
+    cached once they are stored. ``clocks`` is the time of a stored record in each
+    feed (null in other feeds), and ``certain_after`` the time in whole seconds after
+    which a row of an output is certain. Set ``ended`` when no input is left:
+    then all rows are.
     """
 
     spark: SparkSession
@@ -57,7 +68,10 @@ class PartitionedView:
     reach_forward: int = 0
     carry: bool = False
     lookahead: int = 0
-    prepare: Callable[["PartitionedView", DataFrame, int], DataFrame] | None = None
+    prepare: Callable[["PartitionedView", DataFrame, int], AbstractContextManager[DataFrame]] | None = None
+    clocks: tuple[Column, ...] = ()
+    certain_after: dict[str, Column] = field(default_factory=dict)
+    ended: bool = False
     follow: Callable[[VersionedTable, list[int]], dict[str, DataFrame]] | None = None
     follow_reach_back: int = 0
     follow_names: tuple[str, ...] = ()
@@ -85,13 +99,12 @@ class PartitionedView:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch handler: store the batch, then recompute what it touched."""
-        if self.prepare is not None:
-            batch = self.prepare(self, batch, batch_id)
-        rows = batch.withColumn(STORE_PART, self.part_of(batch))
         target = f"{self.store}/{STORE_BATCH}={batch_id}"
-        # Rebalancing by part lets adaptive execution merge small parts into
-        # few files and split a busy part over several tasks.
-        rows.hint("rebalance", STORE_PART).write.mode("append").partitionBy(STORE_PART).parquet(target)
+        with self.prepare(self, batch, batch_id) if self.prepare else nullcontext(batch) as kept:
+            rows = kept.withColumn(STORE_PART, self.part_of(kept))
+            # Rebalancing by part lets adaptive execution merge small parts into
+            # few files and split a busy part over several tasks.
+            rows.hint("rebalance", STORE_PART).write.mode("append").partitionBy(STORE_PART).parquet(target)
         touched = self._written_parts(target)
         if not touched:
             return
@@ -99,6 +112,10 @@ class PartitionedView:
             self._recompute_suffix(batch_id, touched[0] - self.lookahead)
         else:
             self._recompute_parts(batch_id, touched)
+        if self.clocks:
+            newest = [F.max(clock).cast("long").alias(f"feed_{i}") for i, clock in enumerate(self.clocks)]
+            stored = self.spark.read.parquet(target).agg(*newest)
+            stored.write.mode("append").parquet(f"{self.root}/clock/{STORE_BATCH}={batch_id}")
         if self.after_write is not None:
             self.after_write(batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
@@ -143,9 +160,20 @@ class PartitionedView:
         finally:
             rows.unpersist()
 
+    def _passed(self) -> int | None:
+        """The newest time that every feed has reached, or None if a feed has no records yet."""
+        names = [f"feed_{i}" for i in range(len(self.clocks))]
+        clock = self.spark.read.schema(", ".join(f"{n} long" for n in names)).parquet(f"{self.root}/clock")
+        newest = tuple(clock.agg(*[F.max(n) for n in names]).first())
+        return None if None in newest else min(newest)
+
     def read(self, name: str) -> DataFrame:
+        """The current rows of an output that are certain by now."""
         table = self.derived if name in self.follow_names else self.outputs
-        return table.read(name)
+        rows = table.read(name)
+        if self.ended or name not in self.certain_after:
+            return rows
+        return rows.where(self.certain_after[name] < F.lit(self._passed()))
 
 
 def run_view(

@@ -53,6 +53,7 @@ def run_feed(
         (stream,) = streams.values()
     q = run_view(view, stream, f"{workspace}/checkpoint", name=None)
     q.awaitTermination()
+    view.ended = True
     return view
 
 

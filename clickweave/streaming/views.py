@@ -8,6 +8,9 @@ part of their last covered instant, ``floor((end - 1) / part)``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,9 @@ from clickweave.sources.tables import once_per_offset
 from clickweave.streaming.engine import PartitionedView
 from clickweave.streaming.versioned import PART
 
+#: Logins arrive at most this many seconds out of order, but for the odd late one.
+LOGIN_DISORDER = 3
+
 HOUR = 3_600
 DAY = 86_400
 
@@ -132,7 +138,8 @@ def _first_stamp(rows: DataFrame) -> DataFrame:
     return rows.groupBy("log_offset").agg(best.alias("_r")).select("log_offset", "_r.*")
 
 
-def _stamp_lines(view: PartitionedView, batch: DataFrame, batch_id: int) -> DataFrame:
+@contextmanager
+def _stamp_lines(view: PartitionedView, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
     """Store parsed requests with their watermarks; quarantine malformed lines.
 
     The high-water mark of each micro-batch (its largest event time) is saved
@@ -149,13 +156,17 @@ def _stamp_lines(view: PartitionedView, batch: DataFrame, batch_id: int) -> Data
         earlier = spark.read.schema("max_event_time long, _batch long").parquet(hw_dir).where(F.col("_batch") < batch_id)
         carried = earlier.agg(F.max("max_event_time")).first()[0]
     lines = batch.select("log_offset", "ingest_ts", "line").persist()
-    bad = parse_lines(lines).where(F.col("reason").isNotNull()).select("log_offset", "line", "reason")
-    bad.write.mode("append").parquet(f"{view.root}/quarantine/_batch={batch_id}")
     marked = prepare_lines(lines, carried).persist()
-    marked.agg(F.max("event_time").alias("max_event_time")).write.mode("append").parquet(
-        f"{hw_dir}/_batch={batch_id}"
-    )
-    return marked
+    try:
+        bad = parse_lines(lines).where(F.col("reason").isNotNull()).select("log_offset", "line", "reason")
+        bad.write.mode("append").parquet(f"{view.root}/quarantine/_batch={batch_id}")
+        marked.agg(F.max("event_time").alias("max_event_time")).write.mode("append").parquet(
+            f"{hw_dir}/_batch={batch_id}"
+        )
+        yield marked
+    finally:
+        marked.unpersist()
+        lines.unpersist()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -188,7 +199,10 @@ def hot_pages(spark: SparkSession, root: str) -> PartitionedView:
 
 
 def login_alerts(spark: SparkSession, root: str) -> PartitionedView:
-    """Failure pairs and runs; an alert lives in the part of its last failure."""
+    """Failure pairs and runs; an alert lives in the part of its last failure.
+
+    It shows once logins that may still lie between its failures have arrived.
+    """
 
     def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
         ev = rows.select("log_offset", "user_id", "login_state", "event_time")
@@ -197,14 +211,21 @@ def login_alerts(spark: SparkSession, root: str) -> PartitionedView:
             "login_fail_runs": login_plan.fail_runs(ev).select(_ts_part("last_fail_ts"), "*"),
         }
 
-    return PartitionedView(spark, root, hour_part(), compute, reach_back=1)
+    adjacent = F.unix_seconds("last_fail_ts") + F.lit(LOGIN_DISORDER)
+    return PartitionedView(
+        spark, root, hour_part(), compute, reach_back=1,
+        clocks=(F.col("event_time"),), certain_after={"login_fail_pairs": adjacent, "login_fail_runs": adjacent},
+    )
 
 
 # ---------------------------------------------------------------- orders
 
 
 def order_timeouts(spark: SparkSession, root: str) -> PartitionedView:
-    """Paid and timed-out creations; a creation's payment can lie in the next part."""
+    """Paid and timed-out creations; a creation's payment can lie in the next part.
+
+    A creation is timed out once its deadline has passed.
+    """
 
     def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
         outcomes = od.order_outcomes(rows.select("log_offset", "order_id", "event_type", "tx_id", "event_time"))
@@ -213,7 +234,10 @@ def order_timeouts(spark: SparkSession, root: str) -> PartitionedView:
             "order_timeout": od.timed_out(outcomes).select(_ts_part("create_ts"), "*"),
         }
 
-    return PartitionedView(spark, root, hour_part(), compute, reach_forward=1)
+    return PartitionedView(
+        spark, root, hour_part(), compute, reach_forward=1,
+        clocks=(F.col("event_time"),), certain_after={"order_timeout": F.unix_seconds("deadline_ts")},
+    )
 
 
 PAY_FEED, RECEIPT_FEED = "pay", "receipt"
@@ -250,7 +274,10 @@ def tx_pairs(spark: SparkSession, root: str) -> PartitionedView:
 
 
 def tx_matches(spark: SparkSession, root: str) -> PartitionedView:
-    """One-to-one reconciliation, continued part to part through each tx_id's last event."""
+    """One-to-one reconciliation, continued part to part through each tx_id's last event.
+
+    An event is unmatched once both feeds have passed the time in which its partner could come.
+    """
     fields = ["tx_id", "log_offset", "event_time", "side", "order_id", "pay_channel"]
 
     def compute(rows: DataFrame, seed: DataFrame | None) -> dict[str, DataFrame]:
@@ -272,7 +299,14 @@ def tx_matches(spark: SparkSession, root: str) -> PartitionedView:
             "tail": tail,
         }
 
-    return PartitionedView(spark, root, hour_part(), compute, carry=True, lookahead=1)
+    return PartitionedView(
+        spark, root, hour_part(), compute, carry=True, lookahead=1,
+        clocks=tuple(F.when(F.col("_feed") == feed, F.col("event_time")) for feed in (PAY_FEED, RECEIPT_FEED)),
+        certain_after={
+            "tx_unmatched_pays": F.unix_seconds("pay_ts") + F.lit(od.MATCH_WITHIN),
+            "tx_unmatched_receipts": F.unix_seconds("receipt_ts") + F.lit(od.MATCH_WITHIN),
+        },
+    )
 
 
 # ---------------------------------------------------------------- people
@@ -360,7 +394,7 @@ def marketing_totals(spark: SparkSession, root: str) -> PartitionedView:
 
 
 def marketing_channels(spark: SparkSession, root: str) -> PartitionedView:
-    """Channel counts in 20-second windows of arrival time; parts are arrival hours."""
+    """Channel counts in 20-second windows of arrival time, once closed; parts are arrival hours."""
 
     def part(df: DataFrame) -> Column:
         return F.floor(F.unix_micros("ingest_ts") / F.lit(HOUR * 1_000_000)).cast("long")
@@ -371,4 +405,7 @@ def marketing_channels(spark: SparkSession, root: str) -> PartitionedView:
         p = F.floor((F.unix_micros("window_end") - F.lit(1)) / F.lit(HOUR * 1_000_000)).cast("long").alias(PART)
         return {"marketing_by_channel": counts.select(p, "*")}
 
-    return PartitionedView(spark, root, part, compute)
+    return PartitionedView(
+        spark, root, part, compute,
+        clocks=(F.unix_seconds("ingest_ts"),), certain_after={"marketing_by_channel": F.unix_seconds("window_end")},
+    )

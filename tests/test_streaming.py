@@ -109,3 +109,37 @@ def test_compacted_views_match_batch(spark, tmp_path):
     root = write_tables(spark, str(tmp_path / "ta"), {"ad_clicks": clicks})
     for name, ref in (("ad_click_cap", marketing.ad_click_cap), ("ad_clicks_by_province", marketing.ad_clicks_by_province)):
         assert diff_rows(view.read(name).toPandas(), ref(spark, root).toPandas()) == ""
+
+
+def _feed(spark, name, rows, start=0):
+    from clickweave.sources.schemas import schema_of
+
+    return spark.createDataFrame(feed_rows(rows, start), schema_of(name))
+
+
+def test_outcomes_show_once_they_are_certain(spark, tmp_path):
+    # Invented orders and receipts: order 1 is paid in a later batch, order 2 never.
+    view = V.order_timeouts(spark, str(tmp_path / "orders"))
+    batches = [[(1, "create", None, 1000), (2, "create", None, 1005)], [(1, "pay", "t1", 1010)], [(3, "create", None, 1906)]]
+    timed_out = []
+    for n, rows in enumerate(batches):
+        view.process(_feed(spark, "order_events", rows, 10 * n), n)
+        timed_out.append([r.order_id for r in view.read("order_timeout").collect()])
+    assert timed_out == [[], [], [2]]
+    view.ended = True
+    assert sorted(r.order_id for r in view.read("order_timeout").collect()) == [2, 3]
+
+    view = V.tx_matches(spark, str(tmp_path / "tx"))
+    pays = _feed(spark, "order_events", [(1, "pay", "t1", 1000), (2, "pay", "t2", 1100)])
+    view.process(V.tx_rows(pays, _feed(spark, "receipts", [])), 0)
+    assert view.read("tx_unmatched_pays").isEmpty()
+    view.process(V.tx_rows(_feed(spark, "order_events", []), _feed(spark, "receipts", [("t9", "card", 1050)])), 1)
+    assert [r.tx_id for r in view.read("tx_unmatched_pays").collect()] == ["t1"]
+
+
+def test_log_lines_are_not_left_in_memory(spark, tmp_path):
+    before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    line = "1.2.3.4 - - 17/05/2015:10:05:03 +0000 GET /page"  # made up for the test
+    view = V.hot_pages(spark, str(tmp_path))
+    view.process(_feed(spark, "access_lines", [(line,)]), 0)
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before
