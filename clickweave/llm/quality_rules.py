@@ -3,14 +3,20 @@
 Counting rules come first: too few words, or too many words in five-word windows
 that occur again in the same text. Texts that pass are judged by a log-likelihood
 ratio: how much likelier the text is among trusted texts than in the raw corpus.
-Its features are hashed pairs of neighbouring word forms (runs of small letters,
-capitals and digits shortened to one character, marks kept), each counted once a
-text, over all documents for the corpus and over the trusted ones for the target.
-The ratio is divided by the number of pairs, so that long and short texts compare,
-and texts under ``LEAST_RATIO`` are not kept.
+Counts over all documents stand for the corpus, those over the trusted ones for the
+target. There are two ratios, and the lower one decides:
 
-The texts are read once: their counts and pairs are small, and are written to the
-checkpoint folder for the two passes that follow.
+- of the words: every word in small letters, every pair of neighbouring words and
+  every word's first letters, hashed, as often as they occur. First letters are few,
+  so they tell letters in disorder from rare words in a corpus of any size.
+- of their forms: pairs of neighbouring words with runs of small letters, capitals and
+  digits shortened to one character and marks kept, each counted once a text.
+
+Each is a mean, so that long and short texts compare, and texts under ``LEAST_RATIO``
+are not kept.
+
+The texts are read twice: to count words, and to measure each text. Measures and form
+pairs are small, and are written to the checkpoint folder for the passes that follow.
 
 Null and empty texts have no words and fail. Without trusted texts all ratios are 0.
 """
@@ -30,13 +36,19 @@ WINDOW_WORDS = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-#: Rows of the hashed feature table.
+#: Rows of the hashed table of form pairs.
 BUCKETS = 4096
 
+#: Rows for words, for word pairs and for first letters in the hashed table of words, powers of two.
+#: Most pairs occur once, which proves nothing, so that many share a row.
+WORD_BUCKETS = (1 << 16, 1 << 13, 1 << 16)
+
+FIRST_LETTERS = 3
+
 #: Added to every count, so that no feature is impossible.
 SMOOTHING = 1.0
 
-#: Pairs at ratio 0 that every text has besides its own; few pairs prove little.
+#: Pairs (and words) at ratio 0 that every text has besides its own; few pairs prove little.
 PRIOR_PAIRS = 4
 
 #: Mean log ratio from which a text is kept.
@@ -92,8 +104,31 @@ def form_pairs(text: Column) -> Column:
     return F.array_distinct(pairs)
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """Every row's ``doc_id``, counts and ``pairs``."""
+def word_buckets(before: Column, word: Column) -> list[Column]:
+    """The buckets of a word in small letters, of its pair with the word before it, and of its first letters."""
+    hashed = F.xxhash64(word), F.xxhash64(before, word), F.xxhash64(F.substring(word, 1, FIRST_LETTERS))
+    starts = (sum(WORD_BUCKETS[:i]) for i in range(len(WORD_BUCKETS)))
+    return [h.bitwiseAND(F.lit(size - 1).cast("bigint")) + F.lit(start).cast("bigint") for h, size, start in zip(hashed, WORD_BUCKETS, starts)]
+
+
+def table_of(ratios: list[float]) -> Column:
+    return F.split(F.lit(",".join(f"{r:.4g}" for r in ratios)), ",").cast("array<double>")
+
+
+def word_ratio(words: Column, ratios: list[float]) -> Column:
+    """The mean log ratio of a text's words."""
+    table = table_of(ratios)
+
+    def of_word(all_: Column) -> Callable[[Column, Column], Column]:
+        return lambda word, i: sum((F.get(table, b) for b in word_buckets(F.get(all_, i - 1), word)), F.lit(0.0))
+
+    each = bind(F.transform(words, F.lower), lambda all_: F.transform(all_, of_word(all_)))
+    total = F.aggregate(each, F.lit(0.0), lambda total, one: total + one)
+    return total / (len(WORD_BUCKETS) * (F.size(words) + PRIOR_PAIRS))
+
+
+def measured(documents: DataFrame, word_ratios: list[float] | None = None) -> DataFrame:
+    """Every row's ``doc_id``, counts, ``word_ratio`` (0 without ``word_ratios``) and ``pairs``."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     split = documents.select(
@@ -112,41 +147,59 @@ def measured(documents: DataFrame) -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         repeated_words(F.col("windows")).cast("bigint").alias("n_repeat_words"),
+        (word_ratio(F.col("words"), word_ratios) if word_ratios else F.lit(0.0)).alias("word_ratio"),
         "pairs",
     )
 
 
-def log_ratios(texts: DataFrame, trusted: DataFrame) -> list[float]:
-    """For each bucket, the log of its probability in ``trusted`` texts (``doc_id``) over that in all ``measured`` ones."""
-    marked = texts.select("doc_id", "pairs").join(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(), "doc_id", "left")
-    pairs = marked.select(F.explode("pairs").alias("bucket"), F.coalesce("trusted", F.lit(0)).alias("trusted"))
-    raw, target = [0] * BUCKETS, [0] * BUCKETS
-    for r in pairs.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("target")).collect():
+def marked(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``texts`` with 1 as ``trusted`` where ``trusted`` has their ``doc_id``, and 0 elsewhere."""
+    known = trusted.select("doc_id", F.lit(1).alias("trusted")).distinct()
+    return texts.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(0)))
+
+
+def log_ratios(features: DataFrame, size: int) -> list[float]:
+    """For each ``bucket``, the log of its probability in ``trusted`` texts over that in all.
+
+    What is smoothed in has ratio 0, so that features no trusted text has count against a text.
+    """
+    raw, target = [0] * size, [0] * size
+    for r in features.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("target")).collect():
         raw[r.bucket], target[r.bucket] = r.n, r.target
     if not sum(target):
-        return [0.0] * BUCKETS
-    shift = math.log((sum(raw) + SMOOTHING * BUCKETS) / (sum(target) + SMOOTHING * BUCKETS))
-    return [math.log((t + SMOOTHING) / (n + SMOOTHING)) + shift for t, n in zip(target, raw)]
+        return [0.0] * size
+    share = sum(target) / sum(raw)
+    return [math.log((t / share + SMOOTHING) / (n + SMOOTHING)) for t, n in zip(target, raw)]
+
+
+def word_log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
+    """The log ratio of each of the ``word_buckets``, which count as often as they occur."""
+    words = marked(documents.select("doc_id", "text"), trusted).select("trusted", word_list(F.lower("text")).alias("words"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "words")
+    pairs = words.select("trusted", F.inline(F.arrays_zip(before.alias("before"), F.col("words").alias("word")))).toDF("trusted", "before", "word")
+    buckets = F.explode(F.array(*word_buckets(F.col("before"), F.col("word"))))
+    return log_ratios(pairs.where("word IS NOT NULL").select("trusted", buckets.alias("bucket")), sum(WORD_BUCKETS))
 
 
 def judged(texts: DataFrame, ratios: list[float]) -> DataFrame:
-    """Counts, mean log ratio and verdicts for every ``measured`` row."""
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    """Counts, mean log ratio and verdicts for every ``measured`` row; ``ratios`` are those of form pairs."""
+    table = table_of(ratios)
     total = F.aggregate("pairs", F.lit(0.0), lambda total, bucket: total + F.get(table, bucket))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return (
-        texts.withColumn("log_ratio", total / (F.size("pairs") + PRIOR_PAIRS))
+        texts.withColumn("log_ratio", F.least("word_ratio", total / (F.size("pairs") + PRIOR_PAIRS)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= LEAST_RATIO))
-        .drop("pairs")
+        .drop("pairs", "word_ratio")
     )
 
 
 def apply_rules(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Counts, mean log ratio and verdicts for every row; ``trusted`` holds the ``doc_id`` of good texts."""
     shared_dir(documents.sparkSession)
-    texts = measured(documents).checkpoint()
-    return judged(texts, log_ratios(texts, trusted))
+    texts = measured(documents, word_log_ratios(documents, trusted)).checkpoint()
+    forms = marked(texts.select("doc_id", "pairs"), trusted).select("trusted", F.explode("pairs").alias("bucket"))
+    return judged(texts, log_ratios(forms, BUCKETS))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,20 @@ def test_labelled_documents(spark, sf001):
     assert np.mean([r.kept for r in judged if quality[r.doc_id] == 0]) < 0.05
 
 
+def test_words_of_random_letters(spark, sf001):
+    # Made up for the test: good texts whose small letters are replaced by random ones.
+    rng = random.Random(5)
+    documents, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
+    good = documents.join(labels.where("quality = 1"), "doc_id").orderBy("doc_id").select("text").limit(80).collect()
+    good = [r.text for r in good if len(r.text.split()) >= 20]
+    noise = [(-1 - i, re.sub("[a-z]", lambda _: chr(rng.randrange(97, 123)), text)) for i, text in enumerate(good)]
+    untold = [(-1001 - i, text) for i, text in enumerate(good)]
+    extra = spark.createDataFrame(noise + untold, "doc_id long, text string")
+    rows = Q.apply_rules(documents.select("doc_id", "text").union(extra), labels.where("quality = 1")).where("doc_id < 0").collect()
+    assert np.mean([r.kept for r in rows if r.doc_id > -1000]) < 0.05
+    assert np.mean([r.kept for r in rows if r.doc_id < -1000]) > 0.95
+
+
 def test_odd_tables(spark, odd):
     assert Q.document_rules(spark, odd).count() == 1000
     nothing = spark.createDataFrame([], "doc_id long, text string, n_words int")
