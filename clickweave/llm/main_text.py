@@ -2,7 +2,7 @@
 
 A page's markup is stripped into lines, one for each block of text. The lengths
 of the lines are summed over a sliding window; where the sum surges, the main
-text starts, and where it dives to nothing, it ends. All lines in between are
+text starts, and where it dives and stays low, it ends. All lines in between are
 kept, short ones too.
 
 Text in menus, headers, footers, sidebars, notices, adverts, forms and reader
@@ -29,6 +29,9 @@ WINDOW_LINES = 3
 #: Characters in a window of lines that make a surge on pages that mark no article.
 SURGE_CHARS = 80
 
+#: Short lines in a row that still belong to the text around them: lists, verse, code, tables.
+DIVE_LINES = 100
+
 TAG = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[(?P<data>.*?)\]\]>|<[!?][^>]*>?"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
@@ -112,16 +115,14 @@ def main_lines(lengths: list[int], surge: int, window: int = WINDOW_LINES) -> tu
     """The first and one past the last line of the stretch that holds most characters.
 
     A stretch begins where a window of lines has at least ``surge`` characters and
-    ends with the last such window. Without any, it is the whole page.
+    ends with the last such window before a lasting dive: more than ``DIVE_LINES``
+    lines outside of such windows. Without any, it is the whole page.
     """
-    stretches, start = [], None
-    for i in range(len(lengths) + 1):
-        if i < len(lengths) and sum(lengths[i : i + window]) >= surge:
-            start = i if start is None else start
-        elif start is not None:
-            end = min(i - 1 + window, len(lengths))
-            stretches.append((start, end))
-            start = None
+    stretches: list[tuple[int, int]] = []
+    for i in range(len(lengths)):
+        if sum(lengths[i : i + window]) >= surge:
+            start = stretches.pop()[0] if stretches and i - stretches[-1][1] <= DIVE_LINES else i
+            stretches.append((start, min(i + window, len(lengths))))
     return max(stretches, key=lambda s: sum(lengths[s[0] : s[1]]), default=(0, len(lengths)))
 
 

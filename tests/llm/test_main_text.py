@@ -4,7 +4,9 @@ import os
 import re
 from html import unescape
 
-from clickweave.llm.main_text import extract_text, main_text, page_texts
+import pyarrow.parquet as pq
+
+from clickweave.llm.main_text import extract_text, main_lines, main_text, page_texts
 
 LONG = "This sentence stands for a paragraph of the story that a reader came for, and it goes on for a while."
 
@@ -24,6 +26,20 @@ def test_page_that_marks_no_article():
     assert "Bye" not in main_text(page)
 
 
+def test_short_lines_inside_the_text():
+    verse = "".join(f"<li>{i}</li>" for i in range(12))
+    page = f"<body><p>{LONG}</p><p>{LONG}</p><ul>{verse}</ul><p>{LONG}</p>"
+    assert main_text(page).split("\n") == [LONG, LONG, *map(str, range(12)), LONG]
+    assert main_lines([200, 200, 4, 4, 4, 300], 80) == (0, 6)
+    assert main_lines([200, 200, *[4] * 200, 300], 80)[1] < 10
+
+
+def test_pages_without_article_tags(sf001):
+    pages = pq.read_table(os.path.join(sf001, "pages.parquet"), columns=["html"])["html"].to_pylist()
+    plain = [re.sub("<(/?)article>", r"<\1div>", page) for page in pages]
+    assert sum(main_text(a) == main_text(b) for a, b in zip(pages, plain)) >= 0.95 * len(pages)
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p> </p>") == main_text("<!-- a > b -->") == ""
     assert main_text("plain text") == "plain text"
