@@ -17,6 +17,8 @@ are not kept.
 
 The texts are read twice: to count words, and to measure each text. Measures and form
 pairs are small, and are written to the checkpoint folder for the passes that follow.
+Of the trusted texts, up to about ``TRUSTED_TEXTS`` stand for the target, so that their
+ids fit into every task and no text is moved to find them.
 
 Null and empty texts have no words and fail. Without trusted texts all ratios are 0.
 """
@@ -45,6 +47,9 @@ WORD_BUCKETS = (1 << 16, 1 << 13, 1 << 16)
 
 FIRST_LETTERS = 3
 
+#: Trusted texts that stand for the target, chosen by a hash of their ids; 8 bytes each in every task.
+TRUSTED_TEXTS = 50_000
+
 #: Added to every count, so that no feature is impossible.
 SMOOTHING = 1.0
 
@@ -152,9 +157,16 @@ def measured(documents: DataFrame, word_ratios: list[float] | None = None) -> Da
     )
 
 
+def sample_of(trusted: DataFrame, limit: int = TRUSTED_TEXTS) -> DataFrame:
+    """About ``limit`` of the ``doc_id`` values in ``trusted``, the same ones on any cluster; all if there are fewer."""
+    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    share = min(1.0, limit / max(1, ids.count()))
+    return ids.where(F.pmod(F.xxhash64("doc_id", F.lit("trusted")), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+
+
 def marked(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``texts`` with 1 as ``trusted`` where ``trusted`` has their ``doc_id``, and 0 elsewhere."""
-    known = trusted.select("doc_id", F.lit(1).alias("trusted")).distinct()
+    """``texts`` with 1 as ``trusted`` where ``trusted``, a ``sample_of`` ids, has their ``doc_id``, and 0 elsewhere."""
+    known = F.broadcast(trusted.withColumn("trusted", F.lit(1)))
     return texts.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(0)))
 
 
@@ -197,6 +209,7 @@ def judged(texts: DataFrame, ratios: list[float]) -> DataFrame:
 def apply_rules(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Counts, mean log ratio and verdicts for every row; ``trusted`` holds the ``doc_id`` of good texts."""
     shared_dir(documents.sparkSession)
+    trusted = sample_of(trusted).checkpoint()
     texts = measured(documents, word_log_ratios(documents, trusted)).checkpoint()
     forms = marked(texts.select("doc_id", "pairs"), trusted).select("trusted", F.explode("pairs").alias("bucket"))
     return judged(texts, log_ratios(forms, BUCKETS))

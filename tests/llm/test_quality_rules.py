@@ -60,6 +60,27 @@ def test_words_of_random_letters(spark, sf001):
     assert np.mean([r.kept for r in rows if r.doc_id < -1000]) > 0.95
 
 
+def test_good_texts_that_the_counts_have_not_seen(spark, sf001):
+    documents, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
+    told = labels.where("quality = 1 AND doc_id % 3 <> 0")
+    rows = {r.doc_id: r for r in Q.apply_rules(documents, told).collect()}
+    untold = {q: [rows[r.doc_id].kept for r in labels.where(f"quality = {q} AND doc_id % 3 = 0").collect() if rows[r.doc_id].n_words >= 20] for q in (0, 1)}
+    assert np.mean(untold[1]) > 0.95 and np.mean(untold[0]) < 0.1
+
+
+def test_bounded_sample_of_trusted_texts(spark):
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    assert Q.sample_of(ids.union(ids)).count() == 20_000
+    assert 800 < Q.sample_of(ids, 1000).count() < 1200
+
+
+def test_no_text_is_moved(spark, sf001):
+    documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    joined = Q.marked(documents.select("doc_id", "text"), Q.sample_of(documents))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_odd_tables(spark, odd):
     assert Q.document_rules(spark, odd).count() == 1000
     nothing = spark.createDataFrame([], "doc_id long, text string, n_words int")
