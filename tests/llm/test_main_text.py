@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from html import unescape
 
 import pyarrow.parquet as pq
@@ -31,7 +32,25 @@ def test_short_lines_inside_the_text():
     page = f"<body><p>{LONG}</p><p>{LONG}</p><ul>{verse}</ul><p>{LONG}</p>"
     assert main_text(page).split("\n") == [LONG, LONG, *map(str, range(12)), LONG]
     assert main_lines([200, 200, 4, 4, 4, 300], 80) == (0, 6)
-    assert main_lines([200, 200, *[4] * 200, 300], 80)[1] < 10
+    assert main_lines([4, 4, 4, 4, 200, 200, *[4] * 200, 300, *[4] * 9], 80) == (2, 209)
+
+
+def test_wrappers_and_headings_named_like_asides():
+    for name in ('class="content has-sidebar"', 'class="no-sidebar"', 'id="main-header"', "class=menu"):
+        assert main_text(f"<body><div {name}><div class='ad'>Buy</div><article><p>{LONG}</p></article></div>") == LONG
+    page = f"""<article><h2 id="related-work">Related work</h2><p id="social">{LONG}</p><div class="related-posts">More</div>
+    <p class="share">Share</p><p class="shared-memory">Memory</p></article>"""
+    assert main_text(page) == f"Related work\n{LONG}\nMemory"
+
+
+def test_broken_markup_takes_linear_time():
+    # Made up for the test: a megabyte of each kind of markup that is never closed.
+    for part in ("<a ", '<a "', "<a x='", "<![CDATA[", "<!--", "<script ", "<div>", "</p>", "<b></p>"):
+        page = f"<article><p>{LONG}</p></article>" + part * (1_000_000 // len(part))
+        start = time.process_time()
+        assert main_text(page).startswith(LONG)
+        main_text(page + ">")
+        assert time.process_time() - start < 12, part
 
 
 def test_pages_without_article_tags(sf001):
@@ -61,3 +80,9 @@ def test_page_table(spark, sf001):
 def test_null_rows(spark):
     pages = spark.createDataFrame([(1, None, None, 0), (None, "u", "<p>a</p>", 0)], "page_id long, url string, html string, text int")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, None, ""), (None, "u", "a")]
+    assert extract_text(pages.limit(0)).collect() == []
+
+
+def test_bytes_that_are_not_text(spark):
+    pages = spark.range(1).selectExpr("id AS page_id", "'u' AS url", "CAST(X'3C703E61FF62' AS STRING) AS html")
+    assert extract_text(pages).first().text == "a\ufffdb"
