@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from clickweave.llm import words
 from clickweave.llm.byte_pairs import BytePairs, ragged, valid
-from clickweave.session import workspace
+from clickweave.session import shared_dir, workspace
 from clickweave.sources.tables import table_path
 
 MODEL_FILE = "word_bpe_49k.json"
@@ -130,6 +130,13 @@ def unpack(flat: np.ndarray) -> list[np.ndarray]:
     return np.split(flat[n + 1 :], np.cumsum(flat[1 : n + 1])[:-1])
 
 
+def byte_names() -> dict[str, int]:
+    """The character that stands for each byte in the files of byte-level tokenizers."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 @functools.cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
     """Every code point's kind and small letter, by the tokenizer library's Unicode tables."""
@@ -152,9 +159,7 @@ class WordPairs:
     def __init__(self, model: bytes, lexicon: np.ndarray | None = None):
         described = json.loads(model)
         ids: dict[str, int] = described["model"]["vocab"]
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        byte_of = byte_names()
         suffix = described["model"]["end_of_word_suffix"]
         spelt = {}
         for token, number in ids.items():
@@ -307,13 +312,30 @@ def word_counts(documents: DataFrame, model: bytes, text: str = "text") -> DataF
     return _map_pieces(rows, count, ["word", "n"], "word binary, n bigint", keyed=False).groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` rows of ``counts``, those with the largest ``n``, found without sorting them.
+
+    Rows are kept from a least count on, so that rows with nearly equal counts stay or go together.
+    """
+    shared_dir(counts.sparkSession)
+    counts = counts.checkpoint()
+    step = F.floor(F.log2(F.col("n")) * 16).cast("int")
+    least, kept = 1 << 30, 0
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        kept += r["count"]
+        if kept > size:
+            break
+        least = r.step
+    return counts.where(step >= least)
+
+
 def build_lexicon(documents: DataFrame, model: bytes, size: int = LEXICON_WORDS, text: str = "text") -> str:
     """Compile the ``size`` most frequent words of all texts into an automaton with their token ids.
 
     Returns the name under which the executors find its file.
     """
     spark = documents.sparkSession
-    frequent = word_counts(documents, model, text).orderBy(F.desc("n"), "word").limit(size)
+    frequent = most_frequent(word_counts(documents, model, text), size)
     entries = sorted(bytes(r.word) for r in frequent.select("word").collect())
     encoder = WordPairs(model)
     ids = encoder.merge(entries)

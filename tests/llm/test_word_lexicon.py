@@ -60,6 +60,13 @@ def test_random_texts(library):
             assert ids[a:b].tolist() == library.encode(texts[piece.first + i], add_special_tokens=False).ids, texts[piece.first + i]
 
 
+def test_most_frequent_rows(spark):
+    counts = spark.range(1, 1001).selectExpr("id AS word", "id AS n")
+    found = [r.n for r in L.most_frequent(counts, 100).collect()]
+    assert 50 < len(found) <= 100 and sorted(found) == list(range(1001 - len(found), 1001))
+    assert L.most_frequent(counts, 5000).count() == 1000 and L.most_frequent(counts.limit(0), 5).count() == 0
+
+
 def test_document_tables(spark, sf001, odd, library):
     for root in (sf001, odd):
         texts = {(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(root, "documents.parquet")).collect()}
@@ -75,7 +82,7 @@ def test_texts_and_ids_as_tables(spark, library):
     rows = [(1, "Don't", 0), (2, None, 0), (3, "", 0), (None, text, 0), (1, "Don't", 0)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, token_ids int")
     model = L.read_model()
-    lexicon = L.build_lexicon(documents, model, size=3)
+    lexicon = L.build_lexicon(documents, model, size=8)
     encoded = L.encode_documents(documents, model, lexicon)
     assert [r.token_ids for r in encoded.collect()] == [library.encode(r[1] or "", add_special_tokens=False).ids for r in rows]
     assert [r.text for r in L.decode_documents(encoded, model).collect()] == [
