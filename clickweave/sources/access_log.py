@@ -28,16 +28,14 @@ def parse_log_time(text: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``(log_offset, ingest_ts, line)`` rows into request fields.
+    """Parse the ``line`` of each row into request fields.
 
     Adds ip, user_id, ts, method, url and ``reason`` (NULL for well-formed
     lines). Rows are neither dropped nor de-duplicated here.
     """
     fields = F.split(F.col("line"), ",", -1)
     parsed = lines.select(
-        "log_offset",
-        "ingest_ts",
-        "line",
+        "*",
         F.size(fields).alias("_n"),
         F.get(fields, 0).alias("ip"),
         F.get(fields, 1).alias("user_id"),

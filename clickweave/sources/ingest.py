@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import epoch_millis_ts, epoch_seconds_ts
+from clickweave.sources.access_log import parse_lines
 from clickweave.sources.schemas import EVENT_TIME, FEED_SCHEMAS
 from clickweave.sources.tables import once_per_offset, read_table
 
@@ -24,6 +25,7 @@ INGEST_FIELDS: dict[str, list[str]] = {
     "order_events": ["order_id", "event_type", "tx_id"],
     "receipts": ["tx_id", "pay_channel"],
     "person_events": ["age", "name"],
+    "access_lines": ["ip", "user_id", "method", "url"],
 }
 
 
@@ -37,6 +39,15 @@ def event_ts(feed: str) -> Column:
     return epoch_millis_ts(col) if unit == "ms" else epoch_seconds_ts(col)
 
 
+def grade(rows: DataFrame, feed: str) -> DataFrame:
+    """Every row of ``feed`` with its typed time ``ts`` and a ``reason`` to quarantine it, NULL if it is clean."""
+    if feed == "access_lines":
+        return parse_lines(rows)
+    missing = _missing_fields([f.name for f in FEED_SCHEMAS[feed].fields])
+    reason = F.when(missing != "", F.concat(F.lit("null field: "), missing))
+    return rows.withColumn("ts", event_ts(feed)).withColumn("reason", reason)
+
+
 def split_valid(df: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     """Split raw feed rows into (clean, quarantine); repeated deliveries kept once.
 

@@ -66,6 +66,11 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("event_time", L),
     ),
     "key_messages": _feed(T.StructField("value", S)),
+    "score_events": _feed(
+        T.StructField("user_id", L),
+        T.StructField("rule_name", S),
+        T.StructField("event_time", L),
+    ),
 }
 
 LOOKUP_SCHEMAS: dict[str, T.StructType] = {
@@ -78,6 +83,15 @@ LOOKUP_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("updated_at", T.TimestampType()),
         ]
     ),
+    "profile_updates": T.StructType(
+        [
+            T.StructField("row_id", L),
+            T.StructField("user_key", S),
+            T.StructField("name", S),
+            T.StructField("age", I),
+            T.StructField("updated_at", T.TimestampType()),
+        ]
+    ),
     "score_rules": T.StructType(
         [
             T.StructField("id", L),
@@ -97,6 +111,7 @@ EVENT_TIME: dict[str, tuple[str, str]] = {
     "order_events": ("event_time", "s"),
     "receipts": ("event_time", "s"),
     "person_events": ("event_time", "s"),
+    "score_events": ("event_time", "s"),
 }
 
 
