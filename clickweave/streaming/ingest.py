@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickweave.operators.windows import end_timestamp, tumbling_end
 from clickweave.session import exists
@@ -65,6 +66,7 @@ class TableSink:
         ledger: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ):
         self.spark, self.out, self.split, self.key, self.ledger = spark, out.rstrip("/"), split, list(key), ledger
+        self.batch_id = 0
         self.positions = rows.select(*self.key).schema.add(BUCKET, "long").add(BATCH, "long")
         self.schemas = {name: table.schema for name, table in self._tables(rows, rows).items()}
 
@@ -72,6 +74,7 @@ class TableSink:
         return self.split(new) | ({"ledger": self.ledger(delivered, new)} if self.ledger else {})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.batch_id = batch_id
         seen = f"{self.out}/_positions"
         delivered = batch.withColumn(BUCKET, F.floor(F.col("log_offset") / F.lit(OFFSETS_PER_BUCKET))).persist()
         new = delivered.distinct()
@@ -89,12 +92,15 @@ class TableSink:
             new.unpersist()
             delivered.unpersist()
 
-    def read(self, table: str = "clean") -> DataFrame:
-        """All rows of a table so far; none before the first batch."""
+    def rows(self, table: str) -> DataFrame:
+        """All rows of a table so far, with the batch that wrote them; none before the first batch."""
+        schema = T.StructType([*self.schemas[table], T.StructField(BATCH, T.LongType())])
         path = f"{self.out}/{table}"
-        if not exists(self.spark, path):
-            return self.spark.createDataFrame([], self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(path)
+        return self.spark.read.schema(schema).parquet(path) if exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
+    def read(self, table: str = "clean") -> DataFrame:
+        """All rows of a table so far."""
+        return self.rows(table).drop(BATCH)
 
 
 def run_once(stream: DataFrame, sink: TableSink, checkpoint: str) -> TableSink:

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from clickweave.session import workspace as new_workspace
 from clickweave.sources.tables import table_path
 from clickweave.streaming import views as V
+from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, PromotionTotals, Visitors
 from clickweave.streaming.engine import PartitionedView, run_view
+from clickweave.streaming.ingest import run_once
 from clickweave.streaming.sources import feed_stream
 
+Counts = PageViews | HotItems | Channels | PromotionTotals | Visitors
 ViewFactory = Callable[[SparkSession, str], PartitionedView]
 
 
@@ -37,10 +40,13 @@ def run_feed(
     files_per_trigger: int | None = None,
     after_write: Callable[[int], None] | None = None,
     compact_every: int | None = None,
+    ended: bool = False,
 ) -> PartitionedView:
-    """Run the view of ``factory`` over the feed folders ``feeds`` (feed -> path) to completion.
+    """Run the view of ``factory`` over what has arrived in the feed folders ``feeds`` (feed -> path).
 
-    ``compact_every``, when given, overrides how often the view compacts its outputs.
+    Set ``ended`` if nothing will arrive any more: then what is still pending is decided, such as
+    orders that were not paid. ``compact_every``, when given, overrides how often the view compacts
+    its outputs.
     """
     view = factory(spark, f"{workspace}/view")
     view.after_write = after_write
@@ -53,29 +59,38 @@ def run_feed(
         (stream,) = streams.values()
     q = run_view(view, stream, f"{workspace}/checkpoint", name=None)
     q.awaitTermination()
-    view.ended = True
+    view.ended = ended
     return view
 
 
 def _table_job(spark: SparkSession, root: str, name: str, factory: ViewFactory, feeds: list[str]) -> PartitionedView:
-    return run_feed(spark, factory, {f: table_glob(root, f) for f in feeds}, new_workspace(spark, name))
+    return run_feed(spark, factory, {f: table_glob(root, f) for f in feeds}, new_workspace(spark, name), ended=True)
+
+
+def run_counts(spark: SparkSession, counts: type[Counts], path: str, workspace: str, files_per_trigger: int | None = None) -> Counts:
+    """Add what has arrived under ``path`` to the counts in ``workspace``; a later call goes on from there."""
+    found = counts(spark, workspace)
+    run_once(feed_stream(spark, path, found.feed, files_per_trigger), found.sink, f"{workspace}/checkpoint")
+    return found
+
+
+def _table_counts(spark: SparkSession, root: str, counts: type[Counts]) -> Counts:
+    return run_counts(spark, counts, table_glob(root, counts.feed), new_workspace(spark, counts.__name__))
 
 
 def page_view_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly page views through ten salted partials; partials kept as a side table."""
-    view = _table_job(spark, root, "page_view_job", lambda s, r: V.behaviour_hours(s, r, "pv"), ["user_behavior"])
-    return view.read("pv_hourly")
+    return _table_counts(spark, root, PageViews).hourly()
 
 
 def unique_visitor_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly visitors by 2^29-bit map; running counts per new visitor in a side table."""
-    view = _table_job(spark, root, "unique_visitor_job", lambda s, r: V.behaviour_hours(s, r, "uv"), ["user_behavior"])
-    return view.read("uv_bitmap")
+    return _table_counts(spark, root, MappedVisitors).hourly("uv_estimate")
 
 
 def hot_items_job(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 items per sliding 1-hour window."""
-    return _table_job(spark, root, "hot_items_job", V.hot_items, ["user_behavior"]).read("hot_items")
+    return _table_counts(spark, root, HotItems).ranked()
 
 
 def hot_pages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -131,14 +146,12 @@ def ad_province_job(spark: SparkSession, root: str) -> DataFrame:
 
 def marketing_channel_job(spark: SparkSession, root: str) -> DataFrame:
     """Promotion events per channel and behaviour in 20-second arrival windows."""
-    view = _table_job(spark, root, "marketing_channel_job", V.marketing_channels, ["marketing_events"])
-    return view.read("marketing_by_channel")
+    return _table_counts(spark, root, Channels).counts(ended=True)
 
 
 def marketing_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Promotion totals in 1-hour windows sliding by 5 seconds."""
-    view = _table_job(spark, root, "marketing_stats_job", V.marketing_totals, ["marketing_events"])
-    return view.read("marketing_total_sliding")
+    return _table_counts(spark, root, PromotionTotals).sliding()
 
 
 def profile_loader(spark: SparkSession, root: str):

@@ -15,17 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import utc8_day
-from clickweave.operators.filters import page_views, payments, promotion_events
+from clickweave.operators.filters import payments
 from clickweave.operators.joins import interval_join, matched_pairs, reconcile, unmatched_pays, unmatched_receipts
 from clickweave.operators.ranking import leaderboard
 from clickweave.operators.sequences import daily_click_rank
-from clickweave.operators.visitors import bitmap_visitors, exact_visitors, running_visitors
-from clickweave.operators.windows import end_timestamp, sliding_counts, tumbling_end
 from clickweave.plans import login as login_plan
 from clickweave.plans import marketing as mk
 from clickweave.plans import orders as od
 from clickweave.plans import people as pp
 from clickweave.plans import traffic as tr
+from clickweave.session import exists
 from clickweave.sources.access_log import well_formed
 from clickweave.sources.tables import once_per_offset
 from clickweave.streaming.engine import PartitionedView
@@ -53,62 +52,6 @@ def _ts_part(ts: str, width: int = HOUR) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(width)).cast("long").alias(PART)
 
 
-# ---------------------------------------------------------------- behaviour
-
-
-def _hour_views(rows: DataFrame, cols: list[str]) -> DataFrame:
-    v = page_views(rows).select(*cols, "event_time")
-    return v.withColumn("_end", tumbling_end("event_time", HOUR))
-
-
-def pv_outputs(rows: DataFrame) -> dict[str, DataFrame]:
-    """Hourly page views, through salted partials (page-view job)."""
-    v = once_per_offset(_hour_views(rows, ["log_offset"]))
-    salted = v.withColumn("salt", F.pmod(F.col("log_offset"), F.lit(tr.SALTS)).cast("int"))
-    partials = (
-        salted.groupBy("_end", "salt").agg(F.count(F.lit(1)).alias("partial_count"))
-        .select(end_timestamp("_end").alias("window_end"), "salt", "partial_count")
-    )
-    totals = tr.pv_from_partials(partials)
-    return {
-        "pv_hourly": totals.select(_end_part(), "window_end", "pv_count"),
-        "pv_salted_partials": partials.select(_end_part(), "window_end", "salt", "partial_count"),
-    }
-
-
-def uv_outputs(rows: DataFrame) -> dict[str, DataFrame]:
-    """Exact, bit-map and running unique visitors per hour."""
-    v = _hour_views(rows, ["log_offset", "ingest_ts", "user_id"])
-    exact = exact_visitors(v).select(end_timestamp("_end").alias("window_end"), "uv_count")
-    bitmap = bitmap_visitors(v).select(end_timestamp("_end").alias("window_end"), "uv_estimate")
-    running = running_visitors(v).select(
-        end_timestamp("_end").alias("window_end"), "user_id", "first_offset", "running_uv"
-    )
-    return {
-        "uv_hourly": exact.select(_end_part(), "*"),
-        "uv_bitmap": bitmap.select(_end_part(), "*"),
-        "uv_running": running.select(_end_part(), "*"),
-    }
-
-
-def behaviour_hours(spark: SparkSession, root: str, which: str) -> PartitionedView:
-    """Hour-part view of the behaviour feed: ``which`` is 'pv' or 'uv'."""
-    fn = pv_outputs if which == "pv" else uv_outputs
-    return PartitionedView(spark, root, hour_part(), lambda rows, seed: fn(rows))
-
-
-def hot_items(spark: SparkSession, root: str) -> PartitionedView:
-    """Item counts in 1-hour windows sliding by 5 minutes, ranked top 10."""
-
-    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
-        v = page_views(rows).where(F.col("item_id").isNotNull()).select("log_offset", "item_id", "event_time")
-        counts = sliding_counts(once_per_offset(v), ["item_id"], "event_time", tr.ITEM_WINDOW, tr.ITEM_SLIDE, "view_count")
-        ranked = tr.rank_items(counts)
-        return {"hot_items": ranked.select(_end_part(), "*")}
-
-    return PartitionedView(spark, root, hour_part(), compute, reach_back=1)
-
-
 # ---------------------------------------------------------------- web log
 
 
@@ -151,7 +94,7 @@ def _stamp_lines(view: PartitionedView, batch: DataFrame, batch_id: int) -> Iter
     spark = batch.sparkSession
     hw_dir = f"{view.root}/high_water"
     carried = None
-    if _exists(spark, hw_dir):
+    if exists(spark, hw_dir):
         # With a schema, as a first write that was interrupted leaves a folder without files.
         earlier = spark.read.schema("max_event_time long, _batch long").parquet(hw_dir).where(F.col("_batch") < batch_id)
         carried = earlier.agg(F.max("max_event_time")).first()[0]
@@ -169,12 +112,6 @@ def _stamp_lines(view: PartitionedView, batch: DataFrame, batch_id: int) -> Iter
         lines.unpersist()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def hot_pages(spark: SparkSession, root: str) -> PartitionedView:
     """Page counts under lateness rules, the top 10 per window, leaderboards and late requests."""
 
@@ -372,40 +309,3 @@ def ad_days(spark: SparkSession, root: str) -> PartitionedView:
         spark, root, part, compute,
         follow=follow, follow_reach_back=1, follow_names=("ad_clicks_by_province",),
     )
-
-
-# ---------------------------------------------------------------- marketing
-
-
-def marketing_totals(spark: SparkSession, root: str) -> PartitionedView:
-    """Promotion totals in 1-hour windows sliding by 5 seconds of event time."""
-
-    def part(df: DataFrame) -> Column:
-        return F.floor(F.col("event_time_ms") / F.lit(HOUR * 1000)).cast("long")
-
-    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
-        kept = once_per_offset(promotion_events(rows).select("log_offset", "event_time_ms"))
-        counts = sliding_counts(kept, [], "event_time_ms", mk.TOTAL_WINDOW_MS, mk.TOTAL_SLIDE_MS, "event_count", unit="ms")
-        out = counts.select(F.lit("total").alias("channel"), F.lit("total").alias("behavior"), "window_end", "event_count")
-        ms_part = F.floor((F.unix_millis("window_end") - F.lit(1)) / F.lit(HOUR * 1000)).cast("long").alias(PART)
-        return {"marketing_total_sliding": out.select(ms_part, "*")}
-
-    return PartitionedView(spark, root, part, compute, reach_back=1)
-
-
-def marketing_channels(spark: SparkSession, root: str) -> PartitionedView:
-    """Channel counts in 20-second windows of arrival time, once closed; parts are arrival hours."""
-
-    def part(df: DataFrame) -> Column:
-        return F.floor(F.unix_micros("ingest_ts") / F.lit(HOUR * 1_000_000)).cast("long")
-
-    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
-        kept = once_per_offset(promotion_events(rows).select("log_offset", "ingest_ts", "channel", "behavior"))
-        counts = mk.channel_counts(kept)
-        p = F.floor((F.unix_micros("window_end") - F.lit(1)) / F.lit(HOUR * 1_000_000)).cast("long").alias(PART)
-        return {"marketing_by_channel": counts.select(p, "*")}
-
-    return PartitionedView(
-        spark, root, part, compute,
-        clocks=(F.unix_seconds("ingest_ts"),), certain_after={"marketing_by_channel": F.unix_seconds("window_end")},
-    )

@@ -37,7 +37,7 @@ def test_login_stream_matches_batch(spark, tmp_path, sizes):
     sizes = sizes[:-1] + [sizes[-1] + 1]
     folder = str(tmp_path / "in")
     _write_chunks(spark, folder, "login_events", rows, sizes)
-    view = jobs.run_feed(spark, V.login_alerts, {"login_events": folder}, str(tmp_path / "ws"), files_per_trigger=1)
+    view = jobs.run_feed(spark, V.login_alerts, {"login_events": folder}, str(tmp_path / "ws"), files_per_trigger=1, ended=True)
     root = write_tables(spark, str(tmp_path / "tables"), {"login_events": rows})
     for name, ref in (("login_fail_pairs", login.login_fail_pairs), ("login_fail_runs", login.login_fail_runs)):
         assert diff_rows(view.read(name).toPandas(), ref(spark, root).toPandas()) == ""
@@ -72,7 +72,7 @@ def test_reconcile_stream_matches_batch(spark, tmp_path):
     folders = {"order_events": str(tmp_path / "o"), "receipts": str(tmp_path / "r")}
     _write_chunks(spark, folders["order_events"], "order_events", pays, [2, 2])
     _write_chunks(spark, folders["receipts"], "receipts", recs, [3, 1])
-    view = jobs.run_feed(spark, V.tx_matches, folders, str(tmp_path / "ws"), files_per_trigger=1)
+    view = jobs.run_feed(spark, V.tx_matches, folders, str(tmp_path / "ws"), files_per_trigger=1, ended=True)
     root = write_tables(spark, str(tmp_path / "t"), {"order_events": pays, "receipts": recs})
     for name, ref in (("tx_reconcile", orders.tx_reconcile), ("tx_unmatched_pays", orders.tx_unmatched_pays),
                       ("tx_unmatched_receipts", orders.tx_unmatched_receipts)):
@@ -85,7 +85,7 @@ def test_compacted_views_match_batch(spark, tmp_path):
     logins = feed_rows(LOGIN_ROWS)
     _write_chunks(spark, str(tmp_path / "l"), "login_events", logins, [2] * 5)
     view = jobs.run_feed(spark, V.login_alerts, {"login_events": str(tmp_path / "l")}, str(tmp_path / "wl"),
-                         files_per_trigger=1, compact_every=2)
+                         files_per_trigger=1, compact_every=2, ended=True)
     assert view.outputs.base_batch() == 3
     root = write_tables(spark, str(tmp_path / "tl"), {"login_events": logins})
     assert diff_rows(view.read("login_fail_runs").toPandas(), login.login_fail_runs(spark, root).toPandas()) == ""
@@ -94,7 +94,7 @@ def test_compacted_views_match_batch(spark, tmp_path):
     people_rows = feed_rows([(7, "n", t) for t in times])
     _write_chunks(spark, str(tmp_path / "p"), "person_events", people_rows, [3, 3, 4])
     view = jobs.run_feed(spark, V.idle_counts, {"person_events": str(tmp_path / "p")}, str(tmp_path / "wp"),
-                         files_per_trigger=1, compact_every=1)
+                         files_per_trigger=1, compact_every=1, ended=True)
     root = write_tables(spark, str(tmp_path / "tp"), {"person_events": people_rows})
     assert diff_rows(view.read("ttl_running_count").toPandas(), people.ttl_running_count(spark, root).toPandas()) == ""
 
@@ -104,7 +104,7 @@ def test_compacted_views_match_batch(spark, tmp_path):
                        + [(2, 1715, "shanghai", "shanghai", start - 4000)])
     _write_chunks(spark, str(tmp_path / "a"), "ad_clicks", clicks, [5, 5, 4])
     view = jobs.run_feed(spark, V.ad_days, {"ad_clicks": str(tmp_path / "a")}, str(tmp_path / "wa"),
-                         files_per_trigger=1, compact_every=1)
+                         files_per_trigger=1, compact_every=1, ended=True)
     assert view.derived.base_batch() == 2
     root = write_tables(spark, str(tmp_path / "ta"), {"ad_clicks": clicks})
     for name, ref in (("ad_click_cap", marketing.ad_click_cap), ("ad_clicks_by_province", marketing.ad_clicks_by_province)):
