@@ -33,15 +33,16 @@ def leaderboard(
     key_col: str,
     count_col: str,
     header: str = "window end: ",
+    label: str = "url",
 ) -> DataFrame:
     """One text per window: a header line with the window end (UTC), then one
-    ``No<rank>: url=<key> count=<count>`` line per rank, joined by newlines.
+    ``No<rank>: <label>=<key> count=<count>`` line per rank, joined by newlines.
 
     Each window holds at most N ranked rows, so the per-window list is bounded.
     """
     line = F.concat(
         F.lit("No"), F.col(rank_col).cast("string"),
-        F.lit(": url="), F.col(key_col),
+        F.lit(f": {label}="), F.col(key_col).cast("string"),
         F.lit(" count="), F.col(count_col).cast("string"),
     )
     grouped = ranked.groupBy(window_col).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions.time import epoch_millis_ts, epoch_seconds_ts
+from clickweave.functions.time import epoch_millis_ts, epoch_seconds_ts, utc8_day
 from clickweave.operators.filters import promotion_events
 from clickweave.operators.sequences import daily_click_rank
 from clickweave.operators.windows import sliding_counts
@@ -56,6 +56,28 @@ def marketing_total_sliding(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def marketing_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users per channel and UTC+8 day of their first click, and how many went on to download and then install.
+
+    Each stage is the first event at or after the one before it. Only first times are kept, which tasks find
+    before rows are moved, so a user with very many events is no burden, and repeats change nothing.
+    """
+    events = read_table(spark, root, "marketing_events", ["user_id", "channel", "behavior", "event_time_ms"])
+
+    def stage(behavior: str) -> DataFrame:
+        return events.where(F.col("behavior") == behavior).select("user_id", "channel", F.col("event_time_ms").alias("at"))
+
+    reached = stage("CLICK").groupBy("user_id", "channel").agg(F.min("at").alias("clicked"))
+    for behavior, before, name in (("DOWNLOAD", "clicked", "downloaded"), ("INSTALL", "downloaded", "installed")):
+        u, e = reached.alias("u"), stage(behavior).alias("e")
+        same = (F.col("u.user_id") == F.col("e.user_id")) & F.col("u.channel").eqNullSafe(F.col("e.channel"))
+        later = u.join(e, same & (F.col("e.at") >= F.col(f"u.{before}")), "left")
+        reached = later.groupBy(*[F.col(f"u.{c}") for c in reached.columns]).agg(F.min("e.at").alias(name))
+    day = utc8_day(F.floor(F.col("clicked") / F.lit(1000)))
+    counts = [F.count(c).alias(f"{c}_users") for c in ("clicked", "downloaded", "installed")]
+    return reached.groupBy("channel", day.alias("click_day")).agg(*counts)
+
+
 def ranked_clicks(spark: SparkSession, root: str) -> DataFrame:
     clicks = read_table(
         spark, root, "ad_clicks", ["log_offset", "user_id", "ad_id", "province", "city", "event_time"]
@@ -128,6 +150,16 @@ FROM (SELECT unnest(generate_series(CAST(floor(event_time_ms / 5000.0) AS BIGINT
 GROUP BY e
 """
 
+MARKETING_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT user_id, coalesce('=' || channel, '') AS k, channel, behavior, event_time_ms AS t FROM marketing_events),
+c AS (SELECT user_id, k, any_value(channel) AS channel, min(t) AS t FROM e WHERE behavior = 'CLICK' GROUP BY user_id, k),
+d AS (SELECT c.user_id, c.k, min(e.t) AS t FROM c JOIN e USING (user_id, k) WHERE behavior = 'DOWNLOAD' AND e.t >= c.t GROUP BY ALL),
+i AS (SELECT d.user_id, d.k, min(e.t) AS t FROM d JOIN e USING (user_id, k) WHERE behavior = 'INSTALL' AND e.t >= d.t GROUP BY ALL)
+SELECT c.channel, CAST(DATE '1970-01-01' + CAST(floor((c.t + 28800000) / 86400000.0) AS INTEGER) AS DATE) AS click_day,
+       count(*) AS clicked_users, count(d.t) AS downloaded_users, count(i.t) AS installed_users
+FROM c LEFT JOIN d USING (user_id, k) LEFT JOIN i USING (user_id, k) GROUP BY c.channel, click_day
+"""
+
 _RANKED_CLICKS = """
 SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, click_day ORDER BY event_time, log_offset) AS n
 FROM (SELECT DISTINCT log_offset, user_id, ad_id, province, city, event_time,

@@ -147,6 +147,11 @@ def hot_items_topn(spark: SparkSession, root: str) -> DataFrame:
     return rank_items(item_counts_sliding(spark, root))
 
 
+def hot_items_report(spark: SparkSession, root: str) -> DataFrame:
+    """One leaderboard text per window of the top 10 items."""
+    return leaderboard(hot_items_topn(spark, root), "window_end", "rank", "item_id", "view_count", label="item")
+
+
 def watermarked_requests(parsed: DataFrame, delay: int = PAGE_DELAY) -> DataFrame:
     """Page requests with the watermark of their arrival.
 
@@ -311,6 +316,13 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, item_id, view_count FROM (
   FROM ({ITEM_COUNTS_SLIDING_SQL})) WHERE rank <= 10
 """
 
+HOT_ITEMS_REPORT_SQL = f"""
+SELECT window_end,
+       'window end: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || chr(10) ||
+       string_agg('No' || rank || ': item=' || item_id || ' count=' || view_count, chr(10) ORDER BY rank) AS report
+FROM ({HOT_ITEMS_TOPN_SQL}) GROUP BY window_end
+"""
+
 _MARKED = f"""
 SELECT *, max(event_time) OVER (ORDER BY ingest_ts, log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60 AS wm
 FROM ({_PARSED})

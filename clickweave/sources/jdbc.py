@@ -39,6 +39,11 @@ class Snapshot:
         self._df: DataFrame | None = None
         self._loaded_at: float | None = None
 
+    @property
+    def current(self) -> DataFrame | None:
+        """The copy that serves now, without a reload."""
+        return self._df
+
     def get(self) -> DataFrame:
         now = self._clock()
         if self._df is None or now - (self._loaded_at or 0) >= self.interval:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.hashing import VISITOR_MAP_BITS, visitor_position
-from clickweave.functions.time import window_start
+from clickweave.functions.time import utc8_day, window_start
 from clickweave.operators.filters import page_views, promotion_events
 from clickweave.operators.lateness import OFFSETS_PER_BUCKET, offset_bucket
 from clickweave.operators.prefix import bucketed_row_number
@@ -48,6 +48,24 @@ class PageViews:
         return traffic.pv_from_partials(self.partials())
 
 
+class Retention:
+    """On which days each visitor viewed pages, by UTC+8 dates."""
+
+    feed = "user_behavior"
+
+    def __init__(self, spark: SparkSession, workspace: str):
+        self.sink = _sink(spark, workspace, self.feed, self._parts)
+
+    def _parts(self, new: DataFrame) -> dict[str, DataFrame]:
+        return {"days": page_views(new).select("user_id", utc8_day("event_time").alias("day")).distinct()}
+
+    def by_first_day(self) -> DataFrame:
+        """Visitors for each day of a first view and each day on which they viewed pages. A visitor has one entry a day at most."""
+        days = self.sink.read("days").groupBy("user_id").agg(F.collect_set("day").alias("days"))
+        active = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("active_day"))
+        return active.groupBy("first_day", "active_day").agg(_number().alias("visitor_count"))
+
+
 class HotItems:
     """Page views per item and five minutes, ranked in sliding windows of an hour."""
 

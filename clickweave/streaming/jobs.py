@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from clickweave.session import workspace as new_workspace
 from clickweave.sources.tables import table_path
 from clickweave.streaming import views as V
-from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, PromotionTotals, Visitors
+from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, PromotionTotals, Retention, Visitors
 from clickweave.streaming.engine import PartitionedView, run_view
 from clickweave.streaming.ingest import run_once
 from clickweave.streaming.sources import feed_stream
 
-Counts = PageViews | HotItems | Channels | PromotionTotals | Visitors
+Counts = PageViews | HotItems | Channels | PromotionTotals | Retention | Visitors
 ViewFactory = Callable[[SparkSession, str], PartitionedView]
 
 
@@ -83,6 +83,11 @@ def page_view_job(spark: SparkSession, root: str) -> DataFrame:
     return _table_counts(spark, root, PageViews).hourly()
 
 
+def visitor_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Of each day's new visitors, how many viewed pages on that day and on every later one."""
+    return _table_counts(spark, root, Retention).by_first_day()
+
+
 def unique_visitor_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly visitors by 2^29-bit map; running counts per new visitor in a side table."""
     return _table_counts(spark, root, MappedVisitors).hourly("uv_estimate")
@@ -194,3 +199,13 @@ def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
     topic = f"{new_workspace(spark, 'kafka_publish')}/topic"
     line_records(read_table(spark, root, "access_lines", ["log_offset", "line"])).write.parquet(topic)
     return spark.read.parquet(topic)
+
+
+# Reference SQL (DuckDB dialect).
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(DATE '1970-01-01' + CAST(floor((event_time + 28800) / 86400.0) AS INTEGER) AS DATE) AS day
+           FROM user_behavior WHERE behavior = 'pv')
+SELECT first_day, day AS active_day, count(*) AS visitor_count
+FROM d JOIN (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id) USING (user_id) GROUP BY first_day, day
+"""
