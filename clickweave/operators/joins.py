@@ -97,6 +97,7 @@ def reconcile(
         fields,
         link,
         bucket_seconds,
+        within,
         identity=("side", "log_offset"),
         seed=seed,
     )

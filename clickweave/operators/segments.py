@@ -10,8 +10,9 @@ many tasks. Inside a bucket, a window gives local neighbours, local breaks
 and local positions. A small summary per (key, bucket) - first and last
 event, row count, last local break - is scanned in bucket order to find each
 bucket's neighbouring events and the position carried in from the buckets
-before it. The summary has one row per key and bucket, so it is small next
-to the events.
+before it. Events further apart than ``reach`` are never linked, so only buckets
+with an event that near to one of their edges can continue a segment, and only
+these are in the summary.
 """
 
 from __future__ import annotations
@@ -35,12 +36,13 @@ def segment_positions(
     fields: Sequence[str],
     link: Link,
     bucket_seconds: int,
+    reach: int,
     epoch: str = "event_time",
     identity: Sequence[str] = ("log_offset",),
     seed: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_prev`` and ``_next`` (structs of ``fields``, NULL at the ends),
-    ``_linked`` (this event links to ``_prev``) and ``_pos`` (position in segment).
+    """Add ``_prev`` and ``_next`` (structs of ``fields``, NULL if there is none within ``reach`` seconds
+    in another bucket), ``_linked`` (this event links to ``_prev``) and ``_pos`` (position in segment).
 
     ``order`` must be unique per event and start with ``epoch``; ``fields`` must
     contain every column ``link`` reads. Repeated deliveries (equal
@@ -80,6 +82,9 @@ def segment_positions(
         F.sum(F.coalesce(F.col("_seed_pos"), F.lit(1))).alias("_n"),
         F.max(F.when(F.col("_ibrk"), F.col("_rn"))).alias("_last_ibrk"),
     )
+    into = lambda event: F.pmod(F.col(f"{event}.{epoch}"), F.lit(bucket_seconds))
+    near = (into("_first") <= reach) | (F.lit(bucket_seconds) - into("_last") <= reach)
+    summary = summary.where(near | (F.col(BUCKET) == F.lit(SEED_BUCKET)))
     wb = Window.partitionBy(key).orderBy(BUCKET)
     wb_run = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = summary.select(
@@ -95,7 +100,8 @@ def segment_positions(
     )
     s = s.select(key, BUCKET, "_pl", "_nf", "_flink", F.lag("_cend").over(wb).alias("_carry"))
 
-    out = rows.join(s, [key, BUCKET]).where(F.col(BUCKET) != F.lit(SEED_BUCKET))
+    out = rows.join(s, [key, BUCKET], "left").where(F.col(BUCKET) != F.lit(SEED_BUCKET))
+    out = out.withColumn("_flink", F.coalesce("_flink", F.lit(False)))
     first_row = F.col("_rn") == 1
     pos = F.when(
         F.col("_ibrk_rn").isNull(),
@@ -132,6 +138,7 @@ def idle_reset_counts(
         ["event_time", "log_offset"],
         link,
         bucket_seconds,
+        idle_seconds,
         seed=seed,
     )
     return pos.select(key, "log_offset", "event_time", F.col("_pos").alias("running_count"))

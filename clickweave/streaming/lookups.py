@@ -97,8 +97,10 @@ class ProfiledMessages:
 
     def _parts(self, new: DataFrame) -> dict[str, DataFrame]:
         asked = new.select(F.max(F.unix_seconds(half_hour("ingest_ts")))).first()[0]
-        if asked is not None:
-            self.moment = max(self.moment, dt.datetime.fromtimestamp(asked, dt.timezone.utc))
+        if asked is None:
+            nothing = [F.lit(None).cast(kind).alias(c) for c, kind in (("loaded_at", "timestamp"), ("row_id", "long"), ("name", "string"), ("age", "int"))]
+            return {"messages": new.select("log_offset", "value", *nothing)}
+        self.moment = max(self.moment, dt.datetime.fromtimestamp(asked, dt.timezone.utc))
         before, versions = self.versions.current, self.versions.get()
         if versions is not before:
             self.loaded = self.moment

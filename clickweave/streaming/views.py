@@ -52,6 +52,11 @@ def _ts_part(ts: str, width: int = HOUR) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(width)).cast("long").alias(PART)
 
 
+def _still_open(seconds: int) -> Column:
+    """Whether a key's last event of an hour is so near to its end that the next hour can continue it; else its state expires."""
+    return (F.col(PART) + 1) * F.lit(HOUR) - F.col("event_time") <= seconds
+
+
 # ---------------------------------------------------------------- web log
 
 
@@ -226,6 +231,7 @@ def tx_matches(spark: SparkSession, root: str) -> PartitionedView:
             .groupBy(PART, "tx_id")
             .agg(F.max_by(F.struct(*fields[1:], F.col("_pos").alias("_seed_pos")), F.struct("event_time", "side", "log_offset")).alias("_t"))
             .select(PART, "tx_id", "_t.*")
+            .where(_still_open(od.MATCH_WITHIN))
         )
         pairs = matched_pairs(recon)
         second = F.greatest(_ts_part("pay_ts"), _ts_part("receipt_ts")).alias(PART)
@@ -266,6 +272,7 @@ def idle_counts(spark: SparkSession, root: str) -> PartitionedView:
             tagged.groupBy(PART, "age")
             .agg(F.max_by(F.struct("log_offset", "event_time", "running_count"), F.struct("event_time", "log_offset")).alias("_t"))
             .select(PART, "age", "_t.*")
+            .where(_still_open(pp.IDLE_SECONDS))
         )
         out = tagged.select(PART, "log_offset", "age", F.timestamp_seconds("event_time").alias("ts"), "running_count")
         return {"ttl_running_count": out, "tail": tail}
