@@ -21,6 +21,7 @@ from clickweave.streaming import views as V
 from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, PromotionTotals, Retention, Visitors
 from clickweave.streaming.engine import PartitionedView, run_view
 from clickweave.streaming.ingest import run_once
+from clickweave.streaming.pairs import TxPairs
 from clickweave.streaming.sources import feed_stream
 
 Counts = PageViews | HotItems | Channels | PromotionTotals | Retention | Visitors
@@ -129,8 +130,8 @@ def order_timeout_job(spark: SparkSession, root: str) -> DataFrame:
 
 def tx_join_job(spark: SparkSession, root: str) -> DataFrame:
     """Payment-receipt pairs within -3 s to +5 s."""
-    view = _table_job(spark, root, "tx_join_job", V.tx_pairs, ["order_events", "receipts"])
-    return view.read("tx_interval_join")
+    streams = (feed_stream(spark, table_glob(root, feed), feed) for feed in ("order_events", "receipts"))
+    return TxPairs(spark, new_workspace(spark, "tx_join_job")).run(*streams).read()
 
 
 def tx_match_job(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.time import utc8_day
 from clickweave.operators.filters import payments
-from clickweave.operators.joins import interval_join, matched_pairs, reconcile, unmatched_pays, unmatched_receipts
+from clickweave.operators.joins import matched_pairs, reconcile, unmatched_pays, unmatched_receipts
 from clickweave.operators.ranking import leaderboard
 from clickweave.operators.sequences import daily_click_rank
 from clickweave.plans import login as login_plan
@@ -198,23 +198,12 @@ def tx_rows(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     return p.unionByName(r)
 
 
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_tx_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     pays = rows.where(F.col("_feed") == PAY_FEED).select("tx_id", "order_id", "log_offset", "event_time")
     recs = rows.where(F.col("_feed") == RECEIPT_FEED).select("tx_id", "pay_channel", "log_offset", "event_time")
     return pays, recs
 
 
-def tx_pairs(spark: SparkSession, root: str) -> PartitionedView:
-    """Interval-joined pairs, in the part of the payment."""
-
-    def compute(rows: DataFrame, seed) -> dict[str, DataFrame]:
-        pays, recs = _split(rows)
-        pairs = interval_join(pays, recs, od.JOIN_LOWER, od.JOIN_UPPER)
-        return {"tx_interval_join": pairs.select(_ts_part("pay_ts"), "*")}
-
-    return PartitionedView(spark, root, hour_part(), compute, reach_back=1, reach_forward=1)
-
-
 def tx_matches(spark: SparkSession, root: str) -> PartitionedView:
     """One-to-one reconciliation, continued part to part through each tx_id's last event.
 
@@ -223,7 +212,7 @@ def tx_matches(spark: SparkSession, root: str) -> PartitionedView:
     fields = ["tx_id", "log_offset", "event_time", "side", "order_id", "pay_channel"]
 
     def compute(rows: DataFrame, seed: DataFrame | None) -> dict[str, DataFrame]:
-        pays, recs = _split(rows)
+        pays, recs = split_tx_rows(rows)
         recon = reconcile(pays, recs, od.MATCH_WITHIN, seed=seed)
         part = F.floor(F.col("event_time") / F.lit(HOUR)).cast("long")
         tail = (

@@ -2,8 +2,9 @@
 
 import pytest
 
-from clickweave.plans import enrich, login, marketing, orders, people, traffic
+from clickweave.plans import enrich, login, marketing, orders, people, risk, traffic
 from clickweave.sources import access_log, ingest
+from clickweave.streaming import jobs
 from clickweave.testing import diff_rows, duckdb_frame
 
 CASES = [
@@ -32,6 +33,7 @@ CASES = [
     (traffic.hot_pages_report, traffic.HOT_PAGES_REPORT_SQL),
     (traffic.item_counts_sliding, traffic.ITEM_COUNTS_SLIDING_SQL),
     (traffic.hot_items_topn, traffic.HOT_ITEMS_TOPN_SQL),
+    (traffic.hot_items_report, traffic.HOT_ITEMS_REPORT_SQL),
     (traffic.allowed_lateness_counts, traffic.ALLOWED_LATENESS_COUNTS_SQL),
     (traffic.late_events, traffic.LATE_EVENTS_SQL),
     (marketing.marketing_by_channel, marketing.MARKETING_BY_CHANNEL_SQL),
@@ -39,6 +41,9 @@ CASES = [
     (marketing.ad_click_cap, marketing.AD_CLICK_CAP_SQL),
     (marketing.ad_blacklist, marketing.AD_BLACKLIST_SQL),
     (marketing.ad_clicks_by_province, marketing.AD_CLICKS_BY_PROVINCE_SQL),
+    (marketing.marketing_funnel_job, marketing.MARKETING_FUNNEL_SQL),
+    (risk.account_risk_job, risk.ACCOUNT_RISK_SQL),
+    (jobs.visitor_retention_job, jobs.VISITOR_RETENTION_SQL),
     (login.login_fail_pairs, login.LOGIN_FAIL_PAIRS_SQL),
     (login.login_fail_runs, login.LOGIN_FAIL_RUNS_SQL),
     (orders.order_paid, orders.ORDER_PAID_SQL),

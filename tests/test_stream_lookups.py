@@ -5,14 +5,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.plans import enrich
+from clickweave.plans import enrich, orders
 from clickweave.sources.jdbc import Snapshot
 from clickweave.sources.schemas import schema_of
 from clickweave.streaming import lookups as L
 from clickweave.streaming import settlement as S
 from clickweave.streaming import views as V
+from clickweave.streaming.pairs import TxPairs
 from clickweave.testing import diff_rows, duckdb_frame
-from tests.tables import EPOCH, feed_rows
+from tests.tables import EPOCH, feed_rows, write_tables
 
 MINUTE = dt.timedelta(minutes=1)
 
@@ -82,6 +83,20 @@ def test_receipts_that_confirm_nothing(spark, tmp_path):
     assert settlement.unknown_receipts().isEmpty() and settlement.settled().count() == 2
 
 
+def test_pairs_are_found_whichever_side_comes_first(spark, tmp_path):
+    # Invented payments and receipts around the edge of an hour; a receipt comes again, and one payment hours late.
+    tables = {"order_events": feed_rows([(1, "pay", "a", 3598), (2, "pay", "b", 7200), (3, "pay", "a", 3601), (4, "create", "", 5)]),
+              "receipts": feed_rows([("a", "w", 3600), ("b", "w", 7197), ("a", "v", 3606), ("c", "w", 9)])}
+    arrivals = [([0, 3], [0]), ([1], [2, 0]), ([], [1, 3]), ([2], [])]
+    pairs = TxPairs(spark, str(tmp_path / "job"))
+    for number, places in enumerate(arrivals):
+        frames = [spark.createDataFrame([tables[f][i] for i in at], schema_of(f)) for f, at in zip(tables, places)]
+        for _ in range(2 if number == 1 else 1):  # one batch is run again after a stop
+            pairs.sink.process(V.tx_rows(*frames), number)
+    root = write_tables(spark, str(tmp_path / "tables"), tables)
+    assert diff_rows(pairs.read().toPandas(), orders.tx_interval_join(spark, root).toPandas()) == ""
+
+
 def test_idle_keys_leave_no_state(spark, tmp_path):
     view = V.idle_counts(spark, str(tmp_path))
     view.process(spark.createDataFrame(feed_rows([(7, "n", 3590), (8, "n", 3584), (9, "n", 10)]), schema_of("person_events")), 0)
