@@ -7,7 +7,7 @@ visitors or bit maps of those hours that it has views in, and of no other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.hashing import VISITOR_MAP_BITS, visitor_position
@@ -66,6 +66,45 @@ class Retention:
         return active.groupBy("first_day", "active_day").agg(_number().alias("visitor_count"))
 
 
+class Visits:
+    """Visits to the shop: a user's events with less than ``GAP`` seconds between neighbours.
+
+    Two events of one slot, ``GAP`` seconds long, are always in one visit. So each batch reduces its events to a
+    row for each user and slot, and visits are made of these: a late event extends or joins them when it comes,
+    and a user with very many events has no more rows than there are slots.
+    """
+
+    feed, GAP = "user_behavior", 1800
+
+    def __init__(self, spark: SparkSession, workspace: str):
+        self.sink = _sink(spark, workspace, self.feed, self._parts)
+
+    def _parts(self, new: DataFrame) -> dict[str, DataFrame]:
+        slot = F.floor(F.col("event_time") / F.lit(self.GAP)).alias("slot")
+        time, times = F.col("event_time"), lambda behavior: F.count_if(F.col("behavior") == behavior)
+        return {
+            "slots": new.groupBy("user_id", slot).agg(
+                F.min(time).alias("first"), F.max(time).alias("last"), _number().alias("event_count"),
+                times("pv").alias("view_count"), times("buy").alias("buy_count"),
+            ),
+            "items": new.where("item_id IS NOT NULL").select("user_id", slot, "item_id").distinct(),
+        }
+
+    def visits(self) -> DataFrame:
+        counts = ["event_count", "view_count", "buy_count"]
+        slots = self.sink.read("slots").groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), *[F.sum(c).alias(c) for c in counts])
+        order = Window.partitionBy("user_id").orderBy("slot")
+        starts = F.when(F.coalesce(F.col("first") - F.lag("last").over(order) >= self.GAP, F.lit(True)), F.col("first"))
+        slots = slots.withColumn("starts", starts).withColumn("start", F.last("starts", ignorenulls=True).over(order))
+        items = self.sink.read("items").distinct().join(slots.select("user_id", "slot", "start"), ["user_id", "slot"])
+        items = items.groupBy("user_id", "start").agg(F.count_distinct("item_id").alias("item_count"))
+        visits = slots.groupBy("user_id", "start").agg(F.max("last").alias("last"), *[F.sum(c).alias(c) for c in counts])
+        return visits.join(items, ["user_id", "start"], "left").select(
+            "user_id", F.timestamp_seconds("start").alias("visit_start"), F.timestamp_seconds("last").alias("visit_end"), *counts,
+            F.coalesce("item_count", F.lit(0)).alias("item_count"),
+        )
+
+
 class HotItems:
     """Page views per item and five minutes, ranked in sliding windows of an hour."""
 

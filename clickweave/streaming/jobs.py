@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from clickweave.session import workspace as new_workspace
 from clickweave.sources.tables import table_path
 from clickweave.streaming import views as V
-from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, PromotionTotals, Retention, Visitors
+from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, PromotionTotals, Retention, Visitors, Visits
 from clickweave.streaming.engine import PartitionedView, run_view
 from clickweave.streaming.ingest import run_once
 from clickweave.streaming.pairs import TxPairs
 from clickweave.streaming.sources import feed_stream
 
-Counts = PageViews | HotItems | Channels | PromotionTotals | Retention | Visitors
+Counts = PageViews | HotItems | Channels | PromotionTotals | Retention | Visitors | Visits
 ViewFactory = Callable[[SparkSession, str], PartitionedView]
 
 
@@ -89,6 +89,11 @@ def visitor_retention_job(spark: SparkSession, root: str) -> DataFrame:
     return _table_counts(spark, root, Retention).by_first_day()
 
 
+def shop_visit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's visits to the shop: how long they lasted, what was viewed and whether anything was bought."""
+    return _table_counts(spark, root, Visits).visits()
+
+
 def unique_visitor_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly visitors by 2^29-bit map; running counts per new visitor in a side table."""
     return _table_counts(spark, root, MappedVisitors).hourly("uv_estimate")
@@ -210,3 +215,13 @@ WITH d AS (SELECT DISTINCT user_id, CAST(DATE '1970-01-01' + CAST(floor((event_t
 SELECT first_day, day AS active_day, count(*) AS visitor_count
 FROM d JOIN (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id) USING (user_id) GROUP BY first_day, day
 """
+
+SHOP_VISIT_SQL = """
+WITH e AS (SELECT DISTINCT log_offset, user_id, item_id, behavior, event_time FROM user_behavior),
+g AS (SELECT *, coalesce(event_time - lag(event_time) OVER w >= 1800, true) AS begins FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time, log_offset)),
+v AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY event_time, log_offset ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT user_id, make_timestamp(min(event_time) * 1000000) AS visit_start, make_timestamp(max(event_time) * 1000000) AS visit_end,
+       count(*) AS event_count, count(*) FILTER (behavior = 'pv') AS view_count, count(*) FILTER (behavior = 'buy') AS buy_count,
+       count(DISTINCT item_id) AS item_count
+FROM v GROUP BY user_id, visit
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from clickweave.plans import enrich, login, marketing, orders, people, risk, traffic
 from clickweave.sources import access_log, ingest
-from clickweave.streaming import jobs
+from clickweave.streaming import conversions, jobs
 from clickweave.testing import diff_rows, duckdb_frame
 
 CASES = [
@@ -43,6 +43,8 @@ CASES = [
     (marketing.ad_clicks_by_province, marketing.AD_CLICKS_BY_PROVINCE_SQL),
     (marketing.marketing_funnel_job, marketing.MARKETING_FUNNEL_SQL),
     (risk.account_risk_job, risk.ACCOUNT_RISK_SQL),
+    (jobs.shop_visit_job, jobs.SHOP_VISIT_SQL),
+    (conversions.ad_conversion_job, conversions.AD_CONVERSION_SQL),
     (jobs.visitor_retention_job, jobs.VISITOR_RETENTION_SQL),
     (login.login_fail_pairs, login.LOGIN_FAIL_PAIRS_SQL),
     (login.login_fail_runs, login.LOGIN_FAIL_RUNS_SQL),

@@ -7,7 +7,7 @@ from clickweave.operators.visitors import running_visitors
 from clickweave.plans import traffic
 from clickweave.sources.schemas import schema_of
 from clickweave.streaming import jobs
-from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, Visitors, _is_set
+from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, Visitors, Visits, _is_set
 from clickweave.testing import diff_rows
 from tests.tables import feed_rows, write_tables
 
@@ -62,6 +62,29 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert visitors.running().select("window_end", "running_uv").distinct().count() == expected.count()
 
 
+def test_a_late_event_joins_two_visits(spark, tmp_path):
+    visits = Visits(spark, str(tmp_path))
+    process = lambda times, n: visits.sink.process(spark.createDataFrame(feed_rows([(1, t, 1, "pv", t) for t in times], 10 * n), schema_of("user_behavior")), n)
+    told = lambda: sorted((int(r.visit_start.timestamp()), int(r.visit_end.timestamp()), r.event_count, r.item_count) for r in visits.visits().collect())
+    process([0, 1799, 3599, 3600], 0)
+    assert told() == [(0, 1799, 2, 2), (3599, 3600, 2, 2)]
+    process([1800, 9000], 1)
+    assert told() == [(0, 3600, 5, 5), (9000, 9000, 1, 1)]
+
+
+def test_a_late_click_takes_over_a_purchase(spark, tmp_path):
+    from clickweave.streaming.conversions import Conversions
+
+    found = Conversions(spark, str(tmp_path))
+    clicks = lambda rows, n: found.clicks.process(spark.createDataFrame(feed_rows([(1, ad, "p", "c", t) for ad, t in rows], 10 * n), schema_of("ad_clicks")), n)
+    bought = [(1, None, None, "buy", 200_000), (1, 5, 5, "buy", 90), (2, 5, 5, "buy", 200_000)]
+    found.purchases.process(spark.createDataFrame(feed_rows(bought), schema_of("user_behavior")), 0)
+    clicks([(7, 100)], 0)
+    assert [tuple(r) for r in found.by_ad().collect()] == [(7, 1, 1, 1, 1)]
+    clicks([(8, 200_000), (9, 90)], 1)
+    assert sorted(map(tuple, found.by_ad().collect())) == [(7, 1, 1, 0, 0), (8, 1, 1, 1, 1), (9, 1, 1, 1, 1)]
+
+
 def test_channel_windows_show_once_they_have_passed(spark, tmp_path):
     channels = Channels(spark, str(tmp_path))
     rows = spark.createDataFrame(feed_rows([(1, "CLICK", "x", 5), (1, "UNINSTALL", "x", 5)]), schema_of("marketing_events"))
