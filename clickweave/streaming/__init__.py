@@ -1,7 +1,8 @@
 """Structured Streaming forms of the queries.
 
-``engine`` keeps derived tables exact under arbitrarily late records by
-recomputing, per micro-batch, only the event-time parts the batch touched;
-``jobs`` wires the feeds to it; ``aggregates`` holds the plain streaming
-aggregations.
+``ingest`` takes each record in once and writes what a job makes of it to tables. ``counts``,
+``pairs``, ``lookups``, ``settlement`` and ``conversions`` are built on it, and ``running`` keeps
+jobs going until they are stopped. ``engine`` keeps sequences and rankings exact under late
+records by recomputing, per micro-batch, only the event-time parts the batch touched; ``views``
+holds these and ``jobs`` wires the feeds to them.
 """

@@ -6,38 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.plans.enrich import enrich_messages
 from clickweave.sources.jdbc import Snapshot
+from clickweave.sources.schemas import schema_of
+from clickweave.streaming.ingest import TableSink, run_once
 
 
-class EnrichSink:
-    """foreachBatch sink: enrich each micro-batch against the current snapshot.
+def run_enrich(spark: SparkSession, messages: DataFrame, snapshot: Snapshot, workspace: str) -> DataFrame:
+    """Enrich the messages available now, each once, against the current snapshot; returns all of them so far.
 
-    Output rows are appended under the batch id; a replayed batch appends the
-    same rows again and readers keep one copy per log_offset.
+    A batch that is run again after a stop replaces its rows, whatever was reloaded in between.
     """
 
-    def __init__(self, spark: SparkSession, out: str, snapshot: Snapshot):
-        self.spark = spark
-        self.out = out.rstrip("/")
-        self.snapshot = snapshot
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        messages = batch.select("log_offset", "value").dropDuplicates(["log_offset"])
-        enriched = enrich_messages(messages, self.snapshot.get())
-        enriched.write.mode("append").parquet(f"{self.out}/_batch={batch_id}")
-
-    def read(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.out).drop("_batch")
-        return rows.dropDuplicates(["log_offset"])
-
-
-def run_enrich(spark: SparkSession, messages: DataFrame, snapshot: Snapshot, workspace: str) -> EnrichSink:
-    """Run the enrichment stream over ``messages`` until the available input is processed."""
-    sink = EnrichSink(spark, f"{workspace}/enriched", snapshot)
-    q = (
-        messages.writeStream.foreachBatch(sink.process)
-        .option("checkpointLocation", f"{workspace}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return sink
+    def enriched(new: DataFrame) -> dict[str, DataFrame]:
+        return {"enriched": enrich_messages(new.select("log_offset", "value"), snapshot.get())}
+
+    sink = TableSink(spark, f"{workspace}/tables", spark.createDataFrame([], schema_of("key_messages")), enriched)
+    return run_once(messages, sink, f"{workspace}/checkpoint").read("enriched")

@@ -188,8 +188,9 @@ def run_user_enrich(
 
 def user_enrich_job(spark: SparkSession, root: str) -> DataFrame:
     """Each lookup message with its profile as JSON, from a refreshed snapshot."""
-    sink = run_user_enrich(spark, table_glob(root, "key_messages"), profile_loader(spark, root), new_workspace(spark, "user_enrich_job"))
-    return sink.read().select("log_offset", "value", "payload")
+    workspace = new_workspace(spark, "user_enrich_job")
+    rows = run_user_enrich(spark, table_glob(root, "key_messages"), profile_loader(spark, root), workspace)
+    return rows.select("log_offset", "value", "payload")
 
 
 def kafka_publish(spark: SparkSession, root: str) -> DataFrame:
