@@ -314,6 +314,23 @@ def encode_documents(documents: DataFrame, lines: bytes, key: str = "doc_id", te
     return documents.select(key, text).mapInArrow(run, f"`{key}` {kind}, token_ids array<int>")
 
 
+def decode_documents(encoded: DataFrame, lines: bytes, key: str = "doc_id", ids: str = "token_ids") -> DataFrame:
+    """``key``, ``text`` and ``token_ends`` of each row's tokens: the text that they spell, and where each one ends in its
+    UTF-8 bytes. Null has no tokens. Tokens cut off inside a character leave U+FFFD in its place.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(lines)
+        for batch in batches:
+            spelt = [encoder.decode(np.array(row or [], np.int64)) for row in batch.column(1).to_pylist()]
+            texts = pa.array([data.tobytes().decode(errors="replace") for data, _ in spelt], pa.string())
+            ends = pa.array([e for _, e in spelt], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts, ends], [key, "text", "token_ends"])
+
+    kind = encoded.schema[key].dataType.simpleString()
+    return encoded.select(key, ids).mapInArrow(run, f"`{key}` {kind}, text string, token_ends array<int>")
+
+
 def token_digests(documents: DataFrame, lines: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode and decode each text; return the token count and digests of tokens and decoded bytes."""
 

@@ -55,3 +55,15 @@ def test_null_and_empty_text(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b"), (3, "a b")], "doc_id long, text string")
     rows = {r.doc_id: r.n_tokens for r in byte_pairs.token_digests(docs, byte_pairs.read_ranks()).collect()}
     assert rows == {1: 0, 2: 0, None: 2, 3: 2}
+
+
+def test_texts_return_from_their_ids(spark):
+    rows = [(1, "It's 12 cafés\n", 0), (2, None, 0), (None, "一二 " * 3000, 0), (1, "It's 12 cafés\n", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, token_ends int")
+    encoded = byte_pairs.encode_documents(documents, byte_pairs.read_ranks())
+    back = byte_pairs.decode_documents(encoded, byte_pairs.read_ranks()).collect()
+    assert [(r.doc_id, r.text) for r in back] == [(key, text or "") for key, text, _ in rows]
+    assert [len(r.token_ends) for r in back] == [len(r.token_ids) for r in encoded.collect()]
+    assert all(r.token_ends[-1] == len(r.text.encode()) for r in back if r.text)
+    cut = spark.createDataFrame([(1, encoded.first().token_ids[:1]), (2, None)], "doc_id long, token_ids array<int>")
+    assert [r.text for r in byte_pairs.decode_documents(cut, byte_pairs.read_ranks()).collect()] == ["It", ""]
