@@ -167,25 +167,24 @@ def lateness_rows(spark: SparkSession, root: str) -> DataFrame:
     return watermarked_requests(parsed)
 
 
-def counts_with_lateness(
-    marked: DataFrame,
-    size: int = PAGE_WINDOW,
-    slide: int = PAGE_SLIDE,
-    lateness: int = PAGE_LATENESS,
-) -> DataFrame:
-    """Per (url, window_end), the requests that do not miss the window.
+def lateness_panes(marked: DataFrame, slide: int = PAGE_SLIDE, lateness: int = PAGE_LATENESS) -> DataFrame:
+    """Requests per URL, pane and first window that they do not miss.
 
     A request misses window end ``e`` when ``e + lateness <= watermark``, so
     only ends after ``watermark - lateness`` are kept for it.
     """
     cut = F.col("watermark_epoch") - F.lit(lateness)
     first_end = cut - F.pmod(cut, F.lit(slide)) + F.lit(slide)
-    counts = (
+    return (
         marked.select("url", window_start("event_time", slide).alias("_pane"), first_end.alias("_first_end"))
         .groupBy("url", "_pane", "_first_end")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return window_counts(counts, ["url"], "_pane", "_n", size, slide, "request_count", first_end=F.col("_first_end"))
+
+
+def counts_of_panes(panes: DataFrame, size: int = PAGE_WINDOW, slide: int = PAGE_SLIDE) -> DataFrame:
+    """Requests per (url, window_end) from :func:`lateness_panes`."""
+    return window_counts(panes, ["url"], "_pane", "_n", size, slide, "request_count", first_end=F.col("_first_end"))
 
 
 def too_late(
@@ -203,7 +202,7 @@ def too_late(
 def allowed_lateness_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests per URL in sliding 10-minute windows under a 1-minute disorder
     bound plus 1 minute of allowed lateness, judged in arrival order."""
-    return counts_with_lateness(lateness_rows(spark, root))
+    return counts_of_panes(lateness_panes(lateness_rows(spark, root)))
 
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.hashing import VISITOR_MAP_BITS, visitor_position
 from clickweave.functions.time import utc8_day, window_start
-from clickweave.operators.filters import page_views, promotion_events
-from clickweave.operators.lateness import OFFSETS_PER_BUCKET, offset_bucket
+from clickweave.operators.filters import page_requests, page_views, promotion_events
+from clickweave.operators.lateness import OFFSETS_PER_BUCKET, arrival_watermarks, offset_bucket
 from clickweave.operators.prefix import bucketed_row_number
+from clickweave.operators.ranking import leaderboard
+from clickweave.operators.sequences import daily_click_rank
 from clickweave.operators.windows import end_timestamp, tumbling_counts, tumbling_end, window_counts
 from clickweave.plans import marketing, traffic
+from clickweave.sources.access_log import parse_lines, well_formed
 from clickweave.sources.schemas import schema_of
 from clickweave.streaming.ingest import BATCH, TableSink
 
@@ -122,6 +125,77 @@ class HotItems:
         return traffic.rank_items(window_counts(panes, ["item_id"], "pane", "n", traffic.ITEM_WINDOW, traffic.ITEM_SLIDE, "view_count"))
 
 
+class HotPages:
+    """Page requests per URL in sliding windows, but for those that come too late for a window.
+
+    What a request misses is known when it arrives: it depends on the latest event time that came before it.
+    """
+
+    feed = "access_lines"
+
+    def __init__(self, spark: SparkSession, workspace: str):
+        self.sink = None
+        self.sink = _sink(spark, workspace, self.feed, self._parts)
+
+    def _parts(self, new: DataFrame) -> dict[str, DataFrame]:
+        lines = parse_lines(new)
+        parsed = well_formed(new)
+        marked = arrival_watermarks(parsed, "event_time", traffic.PAGE_DELAY)
+        if self.sink is not None and self.sink.batch_id:
+            before = self.sink.rows("clock").where(F.col(BATCH) < self.sink.batch_id).agg(F.max("latest")).first()[0]
+            carried = F.lit(before).cast("long") - F.lit(traffic.PAGE_DELAY)
+            marked = marked.withColumn("watermark_epoch", F.greatest("watermark_epoch", carried))
+        requests = page_requests(marked)
+        return {
+            "panes": traffic.lateness_panes(requests),
+            "late": traffic.too_late(requests),
+            "quarantine": lines.where("reason IS NOT NULL").select("log_offset", "line", "reason"),
+            "clock": parsed.agg(F.max("event_time").alias("latest")),
+        }
+
+    def counts(self) -> DataFrame:
+        panes = self.sink.read("panes").groupBy("url", "_pane", "_first_end").agg(F.sum("_n").alias("_n"))
+        return traffic.counts_of_panes(panes)
+
+    def ranked(self) -> DataFrame:
+        return traffic.rank_pages(self.counts())
+
+    def report(self) -> DataFrame:
+        return leaderboard(self.ranked(), "window_end", "rank", "url", "request_count")
+
+    def late(self) -> DataFrame:
+        """Requests that came too late for every window."""
+        return self.sink.read("late")
+
+
+class CappedClicks:
+    """The first clicks of each user on an ad and day, up to the one that raises a warning.
+
+    A batch keeps no more of its own clicks than these, and the first of all are among them.
+    """
+
+    feed = "ad_clicks"
+
+    def __init__(self, spark: SparkSession, workspace: str):
+        self.sink = _sink(spark, workspace, self.feed, self._parts)
+
+    def _parts(self, new: DataFrame) -> dict[str, DataFrame]:
+        clicks = new.select("log_offset", "user_id", "ad_id", "province", "city", "event_time")
+        return {"clicks": daily_click_rank(clicks, marketing.CLICK_LIMIT).select(*clicks.columns)}
+
+    def _ranked(self) -> DataFrame:
+        return daily_click_rank(self.sink.read("clicks"), marketing.CLICK_LIMIT)
+
+    def passing(self) -> DataFrame:
+        return marketing.passing_clicks(self._ranked())
+
+    def warnings(self) -> DataFrame:
+        return marketing.blacklist_warnings(self._ranked())
+
+    def by_province(self) -> DataFrame:
+        return marketing.province_counts(self.passing())
+
+
 class PromotionTotals:
     """Promotion events per five seconds, added up in sliding windows of an hour."""
 

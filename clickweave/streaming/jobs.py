@@ -1,8 +1,8 @@
-"""Runnable jobs: a feed stream, a partitioned view, a checkpoint, output tables.
+"""Runnable jobs: a feed stream, the results kept from it, a checkpoint, output tables.
 
 Each ``run_*`` function starts (or resumes) a Structured Streaming query that
-reads the feed files arriving under the given folders, keeps the view's
-tables up to date, and stops when the input available now is processed.
+reads the feed files arriving under the given folder, keeps the results up to
+date, and stops when the input available now is processed.
 Calling it again with the same ``workspace`` resumes from the checkpoint.
 The ``*_job`` functions run a job over the tables under ``root`` in a fresh
 workspace and return its main output.
@@ -10,22 +10,21 @@ workspace and return its main output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickweave.session import workspace as new_workspace
 from clickweave.sources.tables import table_path
-from clickweave.streaming import views as V
-from clickweave.streaming.counts import Channels, HotItems, MappedVisitors, PageViews, PromotionTotals, Retention, Visitors, Visits
-from clickweave.streaming.engine import PartitionedView, run_view
+from clickweave.streaming.counts import (
+    CappedClicks, Channels, HotItems, HotPages, MappedVisitors, PageViews, PromotionTotals, Retention, Visitors, Visits,
+)
 from clickweave.streaming.ingest import run_once
+from clickweave.streaming.ordered import IdleCounts, LoginAlerts, OrderOutcomes, TxMatches
 from clickweave.streaming.pairs import TxPairs
 from clickweave.streaming.sources import feed_stream
 
-Counts = PageViews | HotItems | Channels | PromotionTotals | Retention | Visitors | Visits
-ViewFactory = Callable[[SparkSession, str], PartitionedView]
+Results = (
+    PageViews | HotItems | HotPages | Channels | PromotionTotals | CappedClicks | Retention | Visitors | Visits | LoginAlerts | OrderOutcomes | IdleCounts
+)
 
 
 def table_glob(root: str, name: str) -> str:
@@ -33,104 +32,60 @@ def table_glob(root: str, name: str) -> str:
     return table_path(root, name)[:-1] + "[t]"
 
 
-def run_feed(
-    spark: SparkSession,
-    factory: ViewFactory,
-    feeds: dict[str, str],
-    workspace: str,
-    files_per_trigger: int | None = None,
-    after_write: Callable[[int], None] | None = None,
-    compact_every: int | None = None,
-    ended: bool = False,
-) -> PartitionedView:
-    """Run the view of ``factory`` over what has arrived in the feed folders ``feeds`` (feed -> path).
-
-    Set ``ended`` if nothing will arrive any more: then what is still pending is decided, such as
-    orders that were not paid. ``compact_every``, when given, overrides how often the view compacts
-    its outputs.
-    """
-    view = factory(spark, f"{workspace}/view")
-    view.after_write = after_write
-    if compact_every is not None:
-        view.compact_every = compact_every
-    streams = {name: feed_stream(spark, path, name, files_per_trigger) for name, path in feeds.items()}
-    if set(streams) == {"order_events", "receipts"}:
-        stream = V.tx_rows(streams["order_events"], streams["receipts"])
-    else:
-        (stream,) = streams.values()
-    q = run_view(view, stream, f"{workspace}/checkpoint", name=None)
-    q.awaitTermination()
-    view.ended = ended
-    return view
-
-
-def _table_job(spark: SparkSession, root: str, name: str, factory: ViewFactory, feeds: list[str]) -> PartitionedView:
-    return run_feed(spark, factory, {f: table_glob(root, f) for f in feeds}, new_workspace(spark, name), ended=True)
-
-
-def run_counts(spark: SparkSession, counts: type[Counts], path: str, workspace: str, files_per_trigger: int | None = None) -> Counts:
-    """Add what has arrived under ``path`` to the counts in ``workspace``; a later call goes on from there."""
-    found = counts(spark, workspace)
+def run_feed(spark: SparkSession, results: type[Results], path: str, workspace: str, files_per_trigger: int | None = None) -> Results:
+    """Add what has arrived under ``path`` to the results in ``workspace``; a later call goes on from there."""
+    found = results(spark, workspace)
     run_once(feed_stream(spark, path, found.feed, files_per_trigger), found.sink, f"{workspace}/checkpoint")
     return found
 
 
-def _table_counts(spark: SparkSession, root: str, counts: type[Counts]) -> Counts:
-    return run_counts(spark, counts, table_glob(root, counts.feed), new_workspace(spark, counts.__name__))
+def _table_job(spark: SparkSession, root: str, results: type[Results]) -> Results:
+    return run_feed(spark, results, table_glob(root, results.feed), new_workspace(spark, results.__name__))
 
 
 def page_view_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly page views through ten salted partials; partials kept as a side table."""
-    return _table_counts(spark, root, PageViews).hourly()
+    return _table_job(spark, root, PageViews).hourly()
 
 
 def visitor_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Of each day's new visitors, how many viewed pages on that day and on every later one."""
-    return _table_counts(spark, root, Retention).by_first_day()
+    return _table_job(spark, root, Retention).by_first_day()
 
 
 def shop_visit_job(spark: SparkSession, root: str) -> DataFrame:
     """Each user's visits to the shop: how long they lasted, what was viewed and whether anything was bought."""
-    return _table_counts(spark, root, Visits).visits()
+    return _table_job(spark, root, Visits).visits()
 
 
 def unique_visitor_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly visitors by 2^29-bit map; running counts per new visitor in a side table."""
-    return _table_counts(spark, root, MappedVisitors).hourly("uv_estimate")
+    return _table_job(spark, root, MappedVisitors).hourly("uv_estimate")
 
 
 def hot_items_job(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 items per sliding 1-hour window."""
-    return _table_counts(spark, root, HotItems).ranked()
+    return _table_job(spark, root, HotItems).ranked()
 
 
 def hot_pages_job(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 pages per sliding 10-minute window under lateness rules, with side outputs."""
-    return _table_job(spark, root, "hot_pages_job", V.hot_pages, ["access_lines"]).read("hot_pages")
+    return _table_job(spark, root, HotPages).ranked()
 
 
 def login_fail_alert_job(spark: SparkSession, root: str) -> DataFrame:
     """Alerts on two failures in a row within 2 seconds."""
-    return _table_job(spark, root, "login_fail_alert_job", V.login_alerts, ["login_events"]).read("login_fail_pairs")
+    return _table_job(spark, root, LoginAlerts).pairs(ended=True)
 
 
 def login_fail_cep_job(spark: SparkSession, root: str) -> DataFrame:
     """Alerts on three failures in a row within less than 5 seconds."""
-    return _table_job(spark, root, "login_fail_cep_job", V.login_alerts, ["login_events"]).read("login_fail_runs")
-
-
-def order_results(view: PartitionedView) -> DataFrame:
-    """Paid and timed-out creations as one table: result_ts is the payment or the deadline."""
-    paid = view.read("order_paid").select("order_id", "create_offset", "result_state", F.col("pay_ts").alias("result_ts"))
-    late = view.read("order_timeout").select(
-        "order_id", "create_offset", "result_state", F.col("deadline_ts").alias("result_ts")
-    )
-    return paid.unionByName(late)
+    return _table_job(spark, root, LoginAlerts).runs(ended=True)
 
 
 def order_timeout_job(spark: SparkSession, root: str) -> DataFrame:
     """Each creation paid within 15 minutes or timed out with its deadline."""
-    return order_results(_table_job(spark, root, "order_timeout_job", V.order_timeouts, ["order_events"]))
+    return _table_job(spark, root, OrderOutcomes).results(ended=True)
 
 
 def tx_join_job(spark: SparkSession, root: str) -> DataFrame:
@@ -141,28 +96,28 @@ def tx_join_job(spark: SparkSession, root: str) -> DataFrame:
 
 def tx_match_job(spark: SparkSession, root: str) -> DataFrame:
     """One-to-one reconciliation; unmatched payments and receipts as side tables."""
-    view = _table_job(spark, root, "tx_match_job", V.tx_matches, ["order_events", "receipts"])
-    return view.read("tx_reconcile")
+    streams = (feed_stream(spark, table_glob(root, feed), feed) for feed in ("order_events", "receipts"))
+    return TxMatches(spark, new_workspace(spark, "tx_match_job")).run(*streams).matched()
 
 
 def idle_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Running count per age with a 15-second idle reset."""
-    return _table_job(spark, root, "idle_count_job", V.idle_counts, ["person_events"]).read("ttl_running_count")
+    return _table_job(spark, root, IdleCounts).counts()
 
 
 def ad_province_job(spark: SparkSession, root: str) -> DataFrame:
     """Capped clicks per province in sliding windows; warnings as a side table."""
-    return _table_job(spark, root, "ad_province_job", V.ad_days, ["ad_clicks"]).read("ad_clicks_by_province")
+    return _table_job(spark, root, CappedClicks).by_province()
 
 
 def marketing_channel_job(spark: SparkSession, root: str) -> DataFrame:
     """Promotion events per channel and behaviour in 20-second arrival windows."""
-    return _table_counts(spark, root, Channels).counts(ended=True)
+    return _table_job(spark, root, Channels).counts(ended=True)
 
 
 def marketing_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """Promotion totals in 1-hour windows sliding by 5 seconds."""
-    return _table_counts(spark, root, PromotionTotals).sliding()
+    return _table_job(spark, root, PromotionTotals).sliding()
 
 
 def profile_loader(spark: SparkSession, root: str):

@@ -62,9 +62,10 @@ def test_lateness_partition(spark, sf001):
     late = traffic.too_late(marked).select("log_offset")
     on_time = marked.join(late, "log_offset", "left_anti")
     assert 0 < late.count() < marked.count()
-    assert traffic.counts_with_lateness(marked.join(late, "log_offset")).count() == 0
+    counts = lambda rows: traffic.counts_of_panes(traffic.lateness_panes(rows))
+    assert counts(marked.join(late, "log_offset")).count() == 0
     alone = on_time.withColumn("url", F.col("log_offset"))
-    assert traffic.counts_with_lateness(alone).select("url").distinct().count() == on_time.count()
+    assert counts(alone).select("url").distinct().count() == on_time.count()
 
 
 def test_cap_law(spark, sf001):

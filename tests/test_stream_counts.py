@@ -29,7 +29,7 @@ def test_any_split_gives_the_batch_counts(spark, tmp_path, sizes):
     rows.append(rows[1])
     chunks(spark, str(tmp_path / "in"), "user_behavior", rows, sizes)
     root = write_tables(spark, str(tmp_path / "tables"), {"user_behavior": rows})
-    run = lambda counts: jobs.run_counts(spark, counts, str(tmp_path / "in"), str(tmp_path / counts.__name__), 1)
+    run = lambda counts: jobs.run_feed(spark, counts, str(tmp_path / "in"), str(tmp_path / counts.__name__), 1)
     for visitors in (run(Visitors), run(MappedVisitors)):
         assert diff_rows(visitors.running().toPandas(), traffic.uv_running(spark, root).toPandas()) == ""
         assert diff_rows(visitors.hourly().toPandas(), traffic.uv_hourly(spark, root).toPandas()) == ""
@@ -101,18 +101,3 @@ def test_bits_of_a_map(spark):
     asked = spark.createDataFrame([(b,) for b in (*bits, 1, 6, 9, 301, 32766)], "bit long")
     found = asked.join(maps).where(_is_set("bits", "bit"))
     assert sorted(r.bit for r in found.collect()) == bits
-
-
-def test_outcomes_between_two_runs(spark, tmp_path):
-    # Invented orders: the payment of order 1 arrives after the job has stopped once.
-    from clickweave.streaming import views as V
-
-    folder, ws = str(tmp_path / "in"), str(tmp_path / "ws")
-    run = lambda **more: jobs.run_feed(spark, V.order_timeouts, {"order_events": folder}, ws, **more)
-    seen = []
-    for n, rows in enumerate(([(1, "create", "", 1000)], [(1, "pay", "t", 1010)], [(2, "create", "", 5000)])):
-        spark.createDataFrame(feed_rows(rows, 10 * n), schema_of("order_events")).write.parquet(f"{folder}/file={n}")
-        view = run()
-        seen.append([r.order_id for r in view.read("order_timeout").collect()])
-    assert seen == [[], [], []] and [r.order_id for r in view.read("order_paid").collect()] == [1]
-    assert [r.order_id for r in run(ended=True).read("order_timeout").collect()] == [2]

@@ -10,8 +10,8 @@ from clickweave.sources.jdbc import Snapshot
 from clickweave.sources.schemas import schema_of
 from clickweave.streaming import lookups as L
 from clickweave.streaming import settlement as S
-from clickweave.streaming import views as V
-from clickweave.streaming.pairs import TxPairs
+from clickweave.streaming.ordered import IdleCounts
+from clickweave.streaming.pairs import TxPairs, tx_rows
 from clickweave.testing import diff_rows, duckdb_frame
 from tests.tables import EPOCH, feed_rows, write_tables
 
@@ -92,17 +92,19 @@ def test_pairs_are_found_whichever_side_comes_first(spark, tmp_path):
     for number, places in enumerate(arrivals):
         frames = [spark.createDataFrame([tables[f][i] for i in at], schema_of(f)) for f, at in zip(tables, places)]
         for _ in range(2 if number == 1 else 1):  # one batch is run again after a stop
-            pairs.sink.process(V.tx_rows(*frames), number)
+            pairs.sink.process(tx_rows(*frames), number)
     root = write_tables(spark, str(tmp_path / "tables"), tables)
     assert diff_rows(pairs.read().toPandas(), orders.tx_interval_join(spark, root).toPandas()) == ""
 
 
-def test_idle_keys_leave_no_state(spark, tmp_path):
-    view = V.idle_counts(spark, str(tmp_path))
-    view.process(spark.createDataFrame(feed_rows([(7, "n", 3590), (8, "n", 3584), (9, "n", 10)]), schema_of("person_events")), 0)
-    assert [r.age for r in view.outputs.read("tail").collect()] == [7]
-    view.process(spark.createDataFrame(feed_rows([(7, "n", 3604), (8, "n", 3600)], 5), schema_of("person_events")), 1)
-    assert {(r.log_offset, r.running_count) for r in view.read("ttl_running_count").collect()} == {(0, 1), (1, 1), (2, 1), (5, 2), (6, 1)}
+def test_idle_keys_are_looked_at_no_more(spark, tmp_path):
+    counts, seeds = IdleCounts(spark, str(tmp_path)), []
+    number = counts._number
+    counts._number = lambda events, seed: seeds.append(seed) or number(events, seed)
+    for n, rows in enumerate([[(7, "n", 3590), (8, "n", 3560), (9, "n", 10)], [(7, "n", 3616), (8, "n", 3600)], [(7, "n", 7300)]]):
+        counts.sink.process(spark.createDataFrame(feed_rows(rows, 5 * n), schema_of("person_events")), n)
+    assert [seed and seed.count() for seed in seeds] == [None, 1, 0]
+    assert {(r.log_offset, r.running_count) for r in counts.counts().collect()} == {(0, 1), (1, 1), (2, 1), (5, 1), (6, 1), (10, 1)}
 
 
 def test_results_are_printed_under_a_label(spark, tmp_path):
