@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.llm.spread import join_spread
 from clickweave.session import shared_dir
 
 
@@ -14,18 +15,19 @@ def components(edges: DataFrame) -> DataFrame:
     Each round hangs every node's larger neighbours on its smallest one, then its
     smaller neighbours too, until all nodes hang on their component directly. Rounds
     grow with the logarithm of the largest component. A node with very many
-    neighbours costs one row for each, and no row holds a list of them. Edges with a
+    neighbours costs one row for each; these are spread over tasks, and no row holds a list of them. Edges with a
     null end are ignored.
     """
     shared_dir(edges.sparkSession)
     hangs = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     hangs, size = _kept(hangs)
+    count = F.count("*").alias("n")
     while True:
         both = hangs.union(hangs.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("low"))
-        after = larger.join(least, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+        least = both.groupBy("a").agg(F.min("b").alias("low"), count).select("a", F.least("a", "low").alias("low"), "n")
+        larger = join_spread(both, least, ["a"], "b", 2 * size[0]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("low"), count)
+        after = join_spread(larger, least, ["a"], "b", 2 * size[0]).select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         after = after.union(least.select("a", "low")).distinct()
         after, new_size = _kept(after)
         if new_size == size:

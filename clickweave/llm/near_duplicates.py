@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from clickweave.llm import words
 from clickweave.llm.graph import components
+from clickweave.llm.spread import join_spread
 from clickweave.session import shared_dir
 from clickweave.sources.tables import table_path
 
@@ -165,12 +166,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     full = signed.where("n_shingles > 0")
     key = ["digest", "digest2", "n_shingles"]
     named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "signature"))
-    texts = full.groupBy(*key).agg(F.min(named).alias("least")).select(*key, "least.*")
+    texts = full.groupBy(*key).agg(F.min(named).alias("least"), F.count("*").alias("n")).select(*key, "n", "least.*")
     texts = texts.where("doc_id is not null").checkpoint()
     found = components(links(documents, texts, families(texts)))
-    groups = texts.select(*key, "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    groups = groups.select(*key, F.coalesce("component", "doc_id").alias("component"))
-    return signed.select("doc_id", *key).join(groups, key, "left").select(
+    groups = texts.select(*key, "n", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    groups = groups.select(*key, "n", F.coalesce("component", "doc_id").alias("component"))
+    copies = texts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    grouped = join_spread(full.select("doc_id", *key), groups, key, "doc_id", copies, "left")
+    alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.lit(None).alias("component"))
+    return grouped.select("doc_id", "n_shingles", "component").union(alone).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
