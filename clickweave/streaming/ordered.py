@@ -17,7 +17,7 @@ from clickweave.plans import login, orders
 from clickweave.plans.people import IDLE_SECONDS
 from clickweave.sources.schemas import schema_of
 from clickweave.streaming.ingest import BATCH, TableSink, run_once
-from clickweave.streaming.pairs import HOUR, PAY_FEED, split_tx_rows, tx_rows
+from clickweave.streaming.pairs import HOUR, PAY_FEED, tx_rows
 
 #: Logins arrive at most this many seconds out of order, but for the odd late one.
 LOGIN_DISORDER = 3
