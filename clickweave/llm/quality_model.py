@@ -4,12 +4,13 @@ Every word has two names: its letters, and its form (runs of small letters,
 capitals, digits and each mark, and whether it repeats the word before). Names
 are hashed to a fixed number of rows. A row's index vector is sparse and random;
 its word vector is the sum of the index vectors of the words found around it in
-the training texts, so the table needs one pass and no factorisation. A text is
-the mean of its words' vectors. A two-layer network turns it into a probability,
+all documents, labelled or not: each task adds up a table of fixed size, and the
+tables are summed row by row. A text is the mean of its words' vectors. A two-layer
+network, trained on a bounded number of labelled texts, turns it into a probability,
 and a temperature fitted on texts that the network has not seen calibrates it.
 
-Null and empty texts are scored as a text of no words. Without labelled texts of
-both classes every score is 0.5.
+Texts are read whole, however long. Null and empty texts are scored as a text of no
+words. Without labelled texts of both classes every score is 0.5.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ HIDDEN = 24
 #: Non-zero entries of an index vector.
 ENTRIES = 4
 
-#: Labelled texts used for training, in equal shares of the classes, and characters read of each.
-TRAINING_TEXTS, TRAINING_CHARS = 6000, 1 << 15
+#: Labelled texts that the network is trained on, in equal shares of the classes.
+TRAINING_TEXTS = 6000
 
 _BYTES = np.arange(256)
 _CLASS = np.select(
@@ -60,20 +61,33 @@ def names(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return by_letters, (forms % np.uint64(FORM_ROWS)).astype(np.int64) + WORD_ROWS, found.bounds
 
 
-def index_vectors(seed: int = 7) -> np.ndarray:
-    """A sparse random vector of plus and minus one for each row of the table."""
+def index_entries(seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """The places and signs of the few entries in the index vector of each row of the table."""
     rng = np.random.default_rng(seed)
-    out = np.zeros((WORD_ROWS + FORM_ROWS, DIMENSIONS), np.float32)
-    for _ in range(ENTRIES):
-        out[np.arange(len(out)), rng.integers(0, DIMENSIONS, len(out))] += rng.choice([-1, 1], len(out))
-    return out
+    rows = WORD_ROWS + FORM_ROWS
+    drawn = [(rng.integers(0, DIMENSIONS, rows), rng.choice([-1, 1], rows)) for _ in range(ENTRIES)]
+    return np.stack([place for place, _ in drawn], 1), np.stack([sign for _, sign in drawn], 1)
+
+
+def contexts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each row of the table, the sum of the index vectors of its words' neighbours in the same text."""
+    places, signs = index_entries()
+    by_letters, by_form, bounds = names(data, offsets)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    near = np.flatnonzero(owner[1:] == owner[:-1])
+    out = np.zeros(len(places) * DIMENSIONS)
+    for own in (by_letters, by_form):
+        for here, there in ((near, near + 1), (near + 1, near)):
+            for k in range(ENTRIES):
+                out += np.bincount(own[here] * DIMENSIONS + places[by_form[there], k], signs[by_form[there], k], len(out))
+    return out.astype(np.int64).reshape(-1, DIMENSIONS)
 
 
 class QualityModel:
     """Word vectors, network and temperature. ``probability`` needs no labels."""
 
     def __init__(self):
-        self.vectors = index_vectors()
+        self.learn_vectors(np.zeros((WORD_ROWS + FORM_ROWS, DIMENSIONS)))
         rng = np.random.default_rng(8)
         self.weights = {
             "in": rng.normal(0, 0.3, (2 * DIMENSIONS + 1, HIDDEN)), "in_bias": np.zeros(HIDDEN),
@@ -81,19 +95,14 @@ class QualityModel:
         }
         self.centre, self.spread, self.temperature = 0.0, 1.0, 1.0
 
-    def learn_vectors(self, column: pa.Array) -> None:
-        """Add the index vectors of each word's neighbours in the same text to its own."""
-        index, context = index_vectors(), np.zeros_like(self.vectors)
-        for piece in words.pieces(column):
-            by_letters, by_form, bounds = names(piece.data, piece.offsets)
-            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            near = np.flatnonzero(owner[1:] == owner[:-1])
-            for own in (by_letters, by_form):
-                for here, there in ((near, near + 1), (near + 1, near)):
-                    pairs, count = np.unique(own[here] << 32 | by_form[there], return_counts=True)
-                    np.add.at(context, pairs >> 32, index[pairs & 0xFFFFFFFF] * count[:, None])
+    def learn_vectors(self, context: np.ndarray) -> None:
+        """Word vectors: each row's own index vector and the direction of its summed ``context``."""
+        places, signs = index_entries()
+        index = np.zeros_like(context, np.float32)
+        for place, sign in zip(places.T, signs.T):
+            index[np.arange(len(index)), place] += sign
         size = np.linalg.norm(context, axis=1, keepdims=True)
-        self.vectors = index / ENTRIES**0.5 + np.divide(context, size, out=context, where=size > 0)
+        self.vectors = index / np.float32(ENTRIES**0.5) + (context / np.maximum(size, 1)).astype(np.float32)
 
     def pooled(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The mean vector of each text's words by letters and by form, and the number of words (log)."""
@@ -136,19 +145,51 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -40, 40)))
 
 
+def sum_contexts(documents: DataFrame) -> np.ndarray:
+    """The contexts of all documents' whole texts, summed: a table whose size does not depend on them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((WORD_ROWS + FORM_ROWS, DIMENSIONS), np.int64)
+        for batch in batches:
+            for piece in words.pieces(batch.column(0)):
+                total += contexts(piece.data, piece.offsets)
+        seen = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[seen].T)], ["row", *columns])
+
+    columns = [f"c{k}" for k in range(DIMENSIONS)]
+    parts = documents.select("text").mapInArrow(run, ", ".join(f"{c} bigint" for c in ["row", *columns]))
+    out = np.zeros((WORD_ROWS + FORM_ROWS, DIMENSIONS), np.int64)
+    for r in parts.groupBy("row").agg(*(F.sum(c) for c in columns)).collect():
+        out[r[0]] = r[1:]
+    return out
+
+
+def pool_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id, quality`` and ``features``, the pooled word vectors of each row's whole text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in words.pieces(batch.column(2)):
+                pooled = pa.array(list(model.pooled(piece.data, piece.offsets)), pa.list_(pa.float64()))
+                own = batch.slice(piece.first, len(pooled))
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), pooled], ["doc_id", "quality", "features"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", F.col("quality").cast("int"), "text").mapInArrow(
+        run, f"doc_id {kind}, quality int, features array<double>"
+    )
+
+
 def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> QualityModel:
-    """A model from the documents that ``labels`` (``doc_id, quality``) marks 0 or 1."""
+    """A model from all ``documents`` and those that ``labels`` (``doc_id, quality``) marks 0 or 1."""
     marked = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
-    sample = sample_rows(marked, "doc_id", "quality", limit)
-    texts = documents.select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text"))
-    found = sorted(texts.join(F.broadcast(sample), "doc_id").collect(), key=lambda r: (r.doc_id, r.quality, r.text or ""))
+    sample = F.broadcast(sample_rows(marked, "doc_id", "quality", limit))
     model = QualityModel()
+    model.learn_vectors(sum_contexts(documents))
+    found = sorted(pool_documents(documents.select("doc_id", "text").join(sample, "doc_id"), model).collect())
     if len({r.quality for r in found}) == 2:
-        column = pa.array([r.text for r in found], pa.string())
-        model.learn_vectors(column)
-        features = np.concatenate([model.pooled(p.data, p.offsets) for p in words.pieces(column)])
         order = np.random.default_rng(10).permutation(len(found))
-        model.fit(features[order], np.array([r.quality for r in found], float)[order])
+        model.fit(np.array([r.features for r in found])[order], np.array([r.quality for r in found], float)[order])
     return model
 
 
