@@ -93,7 +93,9 @@ def window_counts(
             F.struct(F.least("_stop", edge + F.lit(block)).alias("at"), (-F.col("_n")).alias("n")),
         )
     )
-    changes = spread.repartition(*keys, "_block").select(*keys, "_block", change.alias("_c"))
+    # A few bytes of panes become many windows, so tasks are not made fewer by the size of what is shuffled.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = spread.repartition(tasks, *keys, "_block").select(*keys, "_block", change.alias("_c"))
     changes = changes.groupBy(*keys, "_block", F.col("_c.at").alias("_at")).agg(F.sum("_c.n").alias("_n"))
     order = Window.partitionBy(*keys, "_block").orderBy("_at")
     running = changes.select(

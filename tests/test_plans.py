@@ -1,7 +1,9 @@
 """Physical-plan checks: no Python UDFs, no Cartesian products, pushed filters, pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickweave.operators.windows import sliding_counts
 from clickweave.plans import enrich, login, marketing, orders, people, traffic
 
 BATCH = [
@@ -48,3 +50,9 @@ def test_sliding_counts_use_panes(spark, sf001):
     # Rows are counted per pane before the expansion to windows, never copied per window.
     p = plan(marketing.marketing_total_sliding(spark, sf001))
     assert "Expand" not in p and "Generate explode" in p
+
+
+def test_window_counts_are_spread_over_all_tasks(spark):
+    rows = spark.range(400).select("id", (F.col("id") * 60).alias("at"))
+    counts = sliding_counts(rows, ["id"], "at", 3600, 300)
+    assert counts.select(F.spark_partition_id()).distinct().count() > 1
