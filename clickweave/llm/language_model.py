@@ -11,8 +11,8 @@ its probability sums both ways. Texts are
 scored in overlapping windows: each scores its second half, with the first half as
 context, so that every subword is scored once.
 
-The model starts from a small sample. Then every training text is read, and each
-task goes on training with windows taken evenly from its texts; the tasks' weights
+The model starts from a small sample, which also groups the subwords into classes. Then
+each task goes on training with every window of its training texts; the tasks' weights
 are averaged.
 
 The baseline needs the count of every word in all training texts. The most frequent
@@ -52,10 +52,7 @@ SAMPLE_TEXTS, SAMPLE_CHARS, FREQUENT_WORDS = 6000, 1 << 14, 1 << 17
 #: Words that the model can take whole: those seen most often in all training texts, twice at least.
 WHOLE_WORDS = 1 << 19
 
-#: Of the windows of a training text, one in so many is trained on.
-TRAIN_EVERY = 16
-
-#: Windows scored at once.
+#: Windows scored, or trained on, at once.
 BATCH = 64
 
 _SLOTS = 1 << 20
@@ -164,28 +161,36 @@ class AttentionModel:
     def fit(self, rows: np.ndarray, targets: np.ndarray, adam: Adam) -> None:
         """One step on windows; a target of -1 is not scored."""
         w, n = self.weights, len(rows)
-        x = w["embedding"][rows]
-        query, key, value = x[:, HALF:] @ w["query"], x @ w["key"], x @ w["value"]
-        score = query @ key.transpose(0, 2, 1) + w["distance"][self.back] + self.masked
-        score[np.broadcast_to((rows == self.pad)[:, None], score.shape)] = -np.inf
-        weight = softmax(score)
-        hidden = x[:, HALF:] + weight @ value
-        error = softmax(hidden @ w["out"] + w["bias"])
-        i, j = np.nonzero(targets >= 0)
-        error[i, j, targets[i, j]] -= 1
-        error *= (targets >= 0)[:, :, None] / np.float32(max(1, len(i)))
-        d_hidden = error @ w["out"].T
-        d_weight = d_hidden @ value.transpose(0, 2, 1)
-        d_score = weight * (d_weight - (d_weight * weight).sum(axis=2, keepdims=True))
-        d_query, d_key, d_value = d_score @ key, d_score.transpose(0, 2, 1) @ query, weight.transpose(0, 2, 1) @ d_hidden
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        d_x = d_key @ w["key"].T + d_value @ w["value"].T
-        d_x[:, HALF:] += d_hidden + d_query @ w["query"].T
-        embedding = np.stack([np.bincount(rows.ravel(), flat(d_x)[:, k], self.size + 2) for k in range(DIMENSIONS)], 1)
+        x = w["embedding"].take(rows, axis=0)
+        last = np.ascontiguousarray(x[:, HALF:])
+        query, key, value = ((flat(a) @ w[k]).reshape(a.shape) for a, k in ((last, "query"), (x, "key"), (x, "value")))
+        weight = query @ key.transpose(0, 2, 1)
+        weight += w["distance"][self.back] + self.masked
+        weight += np.where(rows == self.pad, np.float32(-np.inf), np.float32(0))[:, None]
+        weight = softmax(weight)
+        hidden = flat(last + weight @ value)
+        error = hidden @ w["out"]
+        error += w["bias"]
+        np.exp(error, out=error)
+        target = targets.ravel()
+        scored = np.flatnonzero(target >= 0)
+        share = np.float32(1 / max(1, len(scored)))
+        error *= np.where(target >= 0, share / (error @ np.ones(self.size, np.float32)), np.float32(0))[:, None]
+        error[scored, target[scored]] -= share
+        d_hidden = (error @ w["out"].T).reshape(last.shape)
+        d_score = d_hidden @ value.transpose(0, 2, 1)
+        d_score -= (d_score * weight).sum(axis=2, keepdims=True)
+        d_score *= weight
+        d_query, d_key, d_value = d_score @ key, d_score.transpose(0, 2, 1) @ query, weight.transpose(0, 2, 1) @ d_hidden
+        d_x = (flat(d_key) @ w["key"].T + flat(d_value) @ w["value"].T).reshape(x.shape)
+        d_x[:, HALF:] += d_hidden + (flat(d_query) @ w["query"].T).reshape(last.shape)
+        places, by_dimension = rows.ravel(), flat(d_x).T.astype(float)
         adam.step({
-            "embedding": embedding, "query": flat(x[:, HALF:]).T @ flat(d_query), "key": flat(x).T @ flat(d_key),
-            "value": flat(x).T @ flat(d_value), "distance": np.bincount(self.back.ravel(), d_score.sum(axis=0).ravel(), 2 * HALF),
-            "out": flat(hidden).T @ flat(error), "bias": flat(error).sum(axis=0),
+            "embedding": np.stack([np.bincount(places, d, self.size + 2) for d in by_dimension], 1),
+            "query": flat(last).T @ flat(d_query), "key": flat(x).T @ flat(d_key), "value": flat(x).T @ flat(d_value),
+            "distance": np.bincount(self.back.ravel(), d_score.sum(axis=0).ravel(), 2 * HALF),
+            "out": hidden.T @ error, "bias": error.sum(axis=0),
         })
 
     def prepare(self, opening: np.ndarray) -> None:
@@ -321,11 +326,10 @@ def _gather(model: AttentionModel, frequent: np.ndarray, subwords: Subwords):
                 text, word = pair >> 32, pair & 0xFFFFFFFF
                 yield rows(_RARE, piece.words[word].view(np.int64), piece.keys[text], n, n * learn[text])
                 inputs, start, length, of = piece.windows(own.classes, own.pad, own.begin)
-                use = np.flatnonzero(learn[of])[:: TRAIN_EVERY]
+                use = np.flatnonzero(learn[of])
                 if len(use):
-                    targets = window_targets(own, piece, start[use], length[use])
-                    for part in np.array_split(np.arange(len(use)), max(1, len(use) // 256)):
-                        own.fit(inputs[use][part], targets[part], adam)
+                    for part in np.array_split(use, max(1, len(use) // BATCH)):
+                        own.fit(inputs[part], window_targets(own, piece, start[part], length[part]), adam)
                     trained += len(use)
         yield rows(_SEEN, np.arange(len(word_counts) + 1), n=np.append(word_counts, tokens))
         seen = np.flatnonzero(subword_counts)

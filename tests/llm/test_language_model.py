@@ -91,3 +91,15 @@ def test_windows_score_each_subword_once_with_causal_attention():
             assert got[i] == pytest.approx(out[inputs[t + 1]] - np.log(np.exp(out).sum()), abs=1e-4)
             assert begins[i] == pytest.approx(np.log(np.exp(out) @ opening / np.exp(out).sum()), abs=1e-4)
             i += 1
+
+
+def test_every_window_of_a_training_text_is_trained_on():
+    ranks = L.BytePairs(read_ranks()).ranks
+    subwords = L.Subwords(sorted(ranks, key=ranks.get))
+    model, frequent = L.start_model(["one two three"], subwords)
+    texts = ["one two three " * n for n in (1, 40, 200)]
+    batch = pa.RecordBatch.from_arrays([pa.array([True, False, True]), pa.array(texts)], ["learn", "text"])
+    rows = pa.Table.from_batches(L._gather(model, frequent, subwords)(iter([batch]))).to_pylist()
+    (piece,) = (L.Piece(p, subwords) for p in words.pieces(pa.array(texts[::2])))
+    windows = sum(-(-int(n) // L.HALF) for n in np.diff(piece.id_bounds))
+    assert {r["n"] for r in rows if r["kind"] == L._WEIGHT} == {windows}
