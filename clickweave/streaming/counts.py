@@ -264,7 +264,8 @@ class _VisitorSink(TableSink):
         else:
             earlier = self._earlier("visitors", views.select("window_end"))
             if earlier is not None:
-                first = first.join(earlier.select("window_end", F.col("user_id").alias("who")), ["window_end", "who"], "left_anti")
+                seen = earlier.select("window_end", F.col("user_id").alias("who")).hint("merge")  # too many to send to every task
+                first = first.join(seen, ["window_end", "who"], "left_anti")
                 before = earlier.groupBy("window_end").agg(_number().alias("before"))
         rows = first.select("window_end", "first.*", offset_bucket(OFFSETS_PER_BUCKET, "first.log_offset").alias("_abucket"))
         numbered = bucketed_row_number(rows, ["window_end"], [F.col("ingest_ts"), F.col("log_offset")], "_abucket", "running_uv")

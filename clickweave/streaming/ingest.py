@@ -77,11 +77,12 @@ class TableSink:
         self.batch_id = batch_id
         seen = f"{self.out}/_positions"
         delivered = batch.withColumn(BUCKET, F.floor(F.col("log_offset") / F.lit(OFFSETS_PER_BUCKET))).persist()
-        new = delivered.distinct()
+        new = delivered.repartition(*self.key).distinct()
         buckets = [f"{seen}/{BUCKET}={r[0]}" for r in delivered.select(BUCKET).distinct().collect()]
         if known := [path for path in buckets if exists(self.spark, path)]:
             stored = self.spark.read.schema(self.positions).option("basePath", seen).parquet(*known)
-            new = new.join(stored.where(F.col(BATCH) != batch_id), self.key, "left_anti")
+            # Positions take a few bits in a file and many bytes in memory, so they are never sent whole to every task.
+            new = new.join(stored.where(F.col(BATCH) != batch_id).hint("merge"), self.key, "left_anti")
         new = new.persist()
         try:
             positions = new.select(*self.key, BUCKET, F.lit(batch_id).alias(BATCH)).repartition(BUCKET)

@@ -101,3 +101,20 @@ def test_bits_of_a_map(spark):
     asked = spark.createDataFrame([(b,) for b in (*bits, 1, 6, 9, 301, 32766)], "bit long")
     found = asked.join(maps).where(_is_set("bits", "bit"))
     assert sorted(r.bit for r in found.collect()) == bits
+
+
+def test_earlier_records_are_not_sent_to_every_task(spark, tmp_path):
+    chunks(spark, str(tmp_path / "in"), "user_behavior", feed_rows(VIEWS), [5, 5])
+    plans = []
+
+    class Watched(Visitors):
+        def __init__(self, *args):
+            super().__init__(*args)
+            split = self.sink.split
+            self.sink.split = lambda new: {name: plans.append(plan(table)) or table for name, table in split(new).items()}
+
+    plan = lambda table: table._jdf.queryExecution().executedPlan().toString()
+    assert jobs.run_feed(spark, Watched, str(tmp_path / "in"), str(tmp_path / "job"), 1).running().count() == 6
+    joins = [line for line in plans[1].splitlines() if "LeftAnti" in line]
+    assert len(plans) == 2 and any("log_offset" in j for j in joins) and any("who" in j for j in joins)
+    assert not [j for j in joins if "Broadcast" in j]
