@@ -160,7 +160,7 @@ class AttentionModel:
 
     def fit(self, rows: np.ndarray, targets: np.ndarray, adam: Adam) -> None:
         """One step on windows; a target of -1 is not scored."""
-        w, n = self.weights, len(rows)
+        w = self.weights
         flat = lambda a: a.reshape(-1, a.shape[-1])
         x = w["embedding"].take(rows, axis=0)
         last = np.ascontiguousarray(x[:, HALF:])
@@ -169,18 +169,20 @@ class AttentionModel:
         weight += w["distance"][self.back] + self.masked
         weight += np.where(rows == self.pad, np.float32(-np.inf), np.float32(0))[:, None]
         weight = softmax(weight)
-        hidden = flat(last + weight @ value)
-        error = hidden @ w["out"]
-        error += w["bias"]
+        attended = weight @ value
+        hidden = np.ones((targets.size, DIMENSIONS + 1), np.float32)  # the last column meets the bias
+        hidden[:, :-1] = flat(last + attended)
+        error = hidden @ np.concatenate([w["out"], w["bias"][None]])
         np.exp(error, out=error)
+        total = error @ np.ones(self.size, np.float32)
         target = targets.ravel()
         scored = np.flatnonzero(target >= 0)
-        share = np.float32(1 / max(1, len(scored)))
-        error *= np.where(target >= 0, share / (error @ np.ones(self.size, np.float32)), np.float32(0))[:, None]
-        error[scored, target[scored]] -= share
-        d_hidden = (error @ w["out"].T).reshape(last.shape)
+        error[scored, target[scored]] -= total[scored]
+        share = np.where(target >= 0, np.float32(1 / max(1, len(scored))) / total, np.float32(0))[:, None]
+        d_hidden = (error @ w["out"].T * share).reshape(last.shape)
+        d_out = (hidden * share).T @ error
         d_score = d_hidden @ value.transpose(0, 2, 1)
-        d_score -= (d_score * weight).sum(axis=2, keepdims=True)
+        d_score -= (d_hidden * attended).sum(axis=2, keepdims=True)
         d_score *= weight
         d_query, d_key, d_value = d_score @ key, d_score.transpose(0, 2, 1) @ query, weight.transpose(0, 2, 1) @ d_hidden
         d_x = (flat(d_key) @ w["key"].T + flat(d_value) @ w["value"].T).reshape(x.shape)
@@ -190,7 +192,7 @@ class AttentionModel:
             "embedding": np.stack([np.bincount(places, d, self.size + 2) for d in by_dimension], 1),
             "query": flat(last).T @ flat(d_query), "key": flat(x).T @ flat(d_key), "value": flat(x).T @ flat(d_value),
             "distance": np.bincount(self.back.ravel(), d_score.sum(axis=0).ravel(), 2 * HALF),
-            "out": hidden.T @ error, "bias": error.sum(axis=0),
+            "out": d_out[:-1], "bias": d_out[-1],
         })
 
     def prepare(self, opening: np.ndarray) -> None:
@@ -328,8 +330,9 @@ def _gather(model: AttentionModel, frequent: np.ndarray, subwords: Subwords):
                 inputs, start, length, of = piece.windows(own.classes, own.pad, own.begin)
                 use = np.flatnonzero(learn[of])
                 if len(use):
+                    targets = window_targets(own, piece, start, length)
                     for part in np.array_split(use, max(1, len(use) // BATCH)):
-                        own.fit(inputs[part], window_targets(own, piece, start[part], length[part]), adam)
+                        own.fit(inputs[part], targets[part], adam)
                     trained += len(use)
         yield rows(_SEEN, np.arange(len(word_counts) + 1), n=np.append(word_counts, tokens))
         seen = np.flatnonzero(subword_counts)

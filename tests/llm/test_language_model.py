@@ -103,3 +103,14 @@ def test_every_window_of_a_training_text_is_trained_on():
     (piece,) = (L.Piece(p, subwords) for p in words.pieces(pa.array(texts[::2])))
     windows = sum(-(-int(n) // L.HALF) for n in np.diff(piece.id_bounds))
     assert {r["n"] for r in rows if r["kind"] == L._WEIGHT} == {windows}
+
+
+def test_targets_of_a_text_are_made_once(monkeypatch):
+    ranks = L.BytePairs(read_ranks()).ranks
+    subwords = L.Subwords(sorted(ranks, key=ranks.get))
+    model, frequent = L.start_model(["one two three"], subwords)
+    made, window_targets = [], L.window_targets
+    monkeypatch.setattr(L, "window_targets", lambda *args: made.append(1) or window_targets(*args))
+    batch = pa.RecordBatch.from_arrays([pa.array([True]), pa.array(["one two three " * 4000])], ["learn", "text"])
+    list(L._gather(model, frequent, subwords)(iter([batch])))
+    assert len(made) == 1
