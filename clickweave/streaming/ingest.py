@@ -76,7 +76,7 @@ class TableSink:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.batch_id = batch_id
         seen = f"{self.out}/_positions"
-        delivered = batch.withColumn(BUCKET, F.floor(F.col("log_offset") / F.lit(OFFSETS_PER_BUCKET))).persist()
+        delivered = batch.withColumn(BUCKET, F.floor(F.col("log_offset") / F.lit(OFFSETS_PER_BUCKET)))
         new = delivered.repartition(*self.key).distinct()
         buckets = [f"{seen}/{BUCKET}={r[0]}" for r in delivered.select(BUCKET).distinct().collect()]
         if known := [path for path in buckets if exists(self.spark, path)]:
@@ -85,13 +85,13 @@ class TableSink:
             new = new.join(stored.where(F.col(BATCH) != batch_id).hint("merge"), self.key, "left_anti")
         new = new.persist()
         try:
-            positions = new.select(*self.key, BUCKET, F.lit(batch_id).alias(BATCH)).repartition(BUCKET)
-            positions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, BATCH).parquet(seen)
             for name, table in self._tables(delivered.drop(BUCKET), new.drop(BUCKET)).items():
                 table.write.mode("overwrite").parquet(f"{self.out}/{name}/{BATCH}={batch_id}")
+            # Last, since a write to these files makes Spark forget the new records, which were found with them.
+            positions = new.select(*self.key, BUCKET, F.lit(batch_id).alias(BATCH)).repartition(BUCKET)
+            positions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET, BATCH).parquet(seen)
         finally:
             new.unpersist()
-            delivered.unpersist()
 
     def rows(self, table: str) -> DataFrame:
         """All rows of a table so far, with the batch that wrote them; none before the first batch."""

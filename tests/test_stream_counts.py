@@ -62,6 +62,17 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert visitors.running().select("window_end", "running_uv").distinct().count() == expected.count()
 
 
+def test_new_records_are_found_once_for_all_tables(spark, tmp_path):
+    """A write to the stored positions would make Spark look for a batch's new records again."""
+    views, stored = PageViews(spark, str(tmp_path)), []
+    original = views.sink.split
+    views.sink.split = lambda new: stored.append(len(list(tmp_path.glob("tables/_positions/*/_batch=1")))) or original(new)
+    for number in (0, 1):
+        views.sink.process(spark.createDataFrame(feed_rows([(1, 1, 1, "pv", number)], start=number), schema_of("user_behavior")), number)
+    assert stored == [0, 0]
+    assert len(list(tmp_path.glob("tables/_positions/*/_batch=1"))) == 1
+
+
 def test_a_late_event_joins_two_visits(spark, tmp_path):
     visits = Visits(spark, str(tmp_path))
     process = lambda times, n: visits.sink.process(spark.createDataFrame(feed_rows([(1, t, 1, "pv", t) for t in times], 10 * n), schema_of("user_behavior")), n)
