@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,11 +143,13 @@ def _link(group: pa.Table) -> pa.Table:
     column = group["text"].combine_chunks()
     sets = [s for _, part in shingle_sets(column) for s in part]
     ids = group["doc_id"]
-    return pa.table({"a": ids, "b": ids.take(pa.array(linked(sets)))})
+    order = pc.sort_indices(ids).to_numpy()
+    _, first, own = np.unique(linked(sets)[order], return_index=True, return_inverse=True)
+    return pa.table({"a": ids.take(pa.array(order)), "b": ids.take(pa.array(order[first[own]]))})
 
 
 def links(documents: DataFrame, texts: DataFrame, family: DataFrame) -> DataFrame:
-    """``a, b``: links that connect all texts of a family that are alike, confirmed on full shingle sets."""
+    """``a, b``: all texts of a family that are alike with the smallest of them, confirmed on full shingle sets."""
     members = family.join(texts.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))

@@ -5,8 +5,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from clickweave.llm import graph
 from clickweave.llm import near_duplicates as N
 from clickweave.llm.graph import components
 
@@ -98,3 +100,15 @@ def test_components(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 100), (200, 200), (100, 150), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100, 150: 100}
+
+
+def test_edges_to_the_smallest_node_take_no_round(spark, monkeypatch):
+    monkeypatch.delattr(graph, "join_spread")  # every round joins
+    edges = spark.createDataFrame([(n, 1) for n in range(2, 50)] + [(51, 50), (50, 51), (7, 7)], "a long, b long")
+    assert {tuple(r) for r in components(edges).collect()} == {(n, 1) for n in range(1, 50)} | {(50, 50), (51, 50)}
+
+
+def test_alike_texts_are_linked_to_the_smallest():
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    found = N._link(pa.table({"doc_id": [8, 3, 9, 5], "text": [text, text + " more", "another text of very few words", text]}))
+    assert sorted(map(tuple, (r.values() for r in found.to_pylist()))) == [(3, 3), (5, 3), (8, 3), (9, 9)]
